@@ -83,10 +83,11 @@ def time_rows(songplays: DataFrame) -> DataFrame:
     """Each distinct start time of a fact table with its calendar parts.
 
     ``week`` is the ISO week beside the calendar ``year`` (2018-12-31 is week 1 of
-    2018) and ``weekday`` runs from Sunday = 0.
+    2018) and ``weekday`` runs from Sunday = 0. A NULL start time is kept, so the NOT
+    NULL check of the time table reports it.
     """
     ts = F.col("start_time")
-    return songplays.select("start_time").where(ts.isNotNull()).distinct().select(
+    return songplays.select("start_time").distinct().select(
         ts, F.hour(ts).alias("hour"), F.dayofmonth(ts).alias("day"),
         iso_week(ts).alias("week"), F.month(ts).alias("month"), F.year(ts).alias("year"),
         weekday_sunday0(ts).alias("weekday"),
