@@ -18,18 +18,22 @@ from playmart.session import checkpoint_root
 
 
 def assign_ids(df: DataFrame, id_col: str, start: int = 0, step: int = 1,
-               order_by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+               order_by: Sequence[str] = (), range_by: Sequence[str] = (),
+               num_partitions: int | None = None) -> DataFrame:
     """Add dense ids ``start, start + step, ...`` as the first column.
 
-    With ``order_by`` the rows are range-partitioned and sorted on those columns first,
-    so ids rise with the sort key and each output partition holds one key range. The
-    result keeps that partitioning and order, ready to be written as sorted files.
+    With ``order_by`` the rows are range-partitioned on ``range_by`` (default: the
+    leading column of ``order_by``) and sorted on ``order_by`` inside each partition.
+    Equal range keys share a partition, so ids follow the global order of ``order_by``
+    (ascending, NULLs first) and each output partition holds one key range, ready to be
+    written as sorted files.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     if order_by:
-        ordered = (df.repartitionByRange(num_partitions, *order_by) if num_partitions
-                   else df.repartitionByRange(*order_by))
+        by = list(range_by) or [order_by[0]]
+        ordered = (df.repartitionByRange(num_partitions, *by) if num_partitions
+                   else df.repartitionByRange(*by))
         df = ordered.sortWithinPartitions(*order_by)
     tagged = (df.withColumn("_pm_part", F.spark_partition_id())
                 .withColumn("_pm_mono", F.monotonically_increasing_id())
