@@ -143,6 +143,9 @@ class Warehouse:
                     .where(~F.col("isTemporary")).select(F.col("tableName").alias("tablename")))
 
     def table(self, name: str) -> DataFrame:
+        """The stored table, re-listed first: streaming writes commit from a cloned
+        session whose file listing this session would not see otherwise."""
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def sql(self, text: str) -> DataFrame:
