@@ -123,3 +123,9 @@ def test_not_in_follows_sql_null_rules(spark):
     assert survivors([]) == sorted([1, 2, None], key=repr)
     assert survivors([(1,)]) == [2]
     assert survivors([(1,), (None,)]) == []
+
+
+def test_adhoc_sql_over_loaded_tables(spark, sf_small):
+    assert_same_rows(jobs.adhoc_sql(spark, sf_small), jobs.ADHOC_SQL_SQL, sf_small)
+    got = jobs.adhoc_sql(spark, sf_small, "SELECT count(*) FROM time").collect()[0][0]
+    assert got > 0
