@@ -196,6 +196,25 @@ def session_summary(listen_log: DataFrame) -> DataFrame:
                               ((F.col("_hi") - F.col("_lo")) / 1000.0).alias("duration_seconds")))
 
 
+def distinct_rows_on(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per distinct whole row of ``df``, keeping only the columns ``keep``.
+
+    The other columns enter the grouping as a 128-bit fingerprint (two independent
+    64-bit hashes), so the shuffle carries the kept columns and 16 bytes instead of
+    every column of the row.
+    """
+    rest = [F.col(c) for c in df.columns if c not in keep]
+    if not rest:
+        return df.select(*keep).distinct()
+    # Spark's hashes skip NULLs, so NULL flags are hashed too: rows that differ only in
+    # which column is NULL must not share a fingerprint.
+    flags = [c.isNull() for c in rest]
+    h1 = F.xxhash64(*rest, *flags)
+    h2 = F.xxhash64(F.lit("second"), *rest, *flags)
+    return (df.select(*keep, h1.alias("_h1"), h2.alias("_h2")).distinct()
+              .drop("_h1", "_h2"))
+
+
 def skipped_plays(listen_log: DataFrame) -> DataFrame:
     """Per (artist, song): plays, and plays cut short by the next play of the session.
 
@@ -204,8 +223,8 @@ def skipped_plays(listen_log: DataFrame) -> DataFrame:
     first) so the answer is deterministic. The next event comes from the bucketed
     neighbour operator, so a very long session is still spread over many tasks.
     """
-    rows = listen_log.dropDuplicates().select(
-        "session_id", "ts", "item_in_session", "page", "artist", "song", "length")
+    rows = distinct_rows_on(listen_log, ["session_id", "ts", "item_in_session", "page",
+                                         "artist", "song", "length"])
     order = ["ts", "item_in_session", "page", "artist", "song", "length"]
     nxt = next_in_group(rows, ["session_id"], order, ["page", "ts"], time_bucket("ts"))
     skipped = (is_play("next_page") & F.col("length").isNotNull()

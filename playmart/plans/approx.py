@@ -7,7 +7,7 @@ memory per group stays fixed however many rows it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import from_epoch_millis
@@ -49,13 +49,13 @@ def heavy_hitter_songs(songplays: DataFrame, share: float = 0.01) -> DataFrame:
     """Songs holding at least ``share`` of all fact rows, with their play counts.
 
     One pass over the fact: per-song counts are combined inside each task before the
-    shuffle, so a hit song costs one counter per task. The total is summed from the
-    per-song counts (one row per song, not per play).
+    shuffle, so a hit song costs one counter per task. The counts (one row per song,
+    not per play) are checkpointed and the total is summed from them, so the fact is
+    read once.
     """
-    counts = songplays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-                  .where(F.col("n") >= F.lit(share) * F.col("_total"))
+    counts = songplays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return (counts.where(F.col("n") >= F.lit(share * total))
                   .select("song_id", F.col("n").cast("double").alias("est_plays")))
 
 

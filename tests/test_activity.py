@@ -59,3 +59,12 @@ def test_neighbours_cross_bucket_edges(spark):
     got = sorted(((r.g, r.ts, r.next_ts) for r in nxt.collect()), key=repr)
     assert got == sorted([(1, 0, 10), (1, 10, 18_000_000), (1, 18_000_000, 18_000_001),
                           (1, 18_000_001, None), (2, 7, None), (2, 7, 7)], key=repr)
+
+
+def test_distinct_rows_tell_null_positions_apart(spark):
+    from playmart.plans.activity import distinct_rows_on
+
+    # Made-up rows: the last two differ only in which column holds the NULL.
+    rows = [(1, "x", None), (1, "x", None), (1, None, "x")]
+    df = spark.createDataFrame(rows, "k long, a string, b string")
+    assert distinct_rows_on(df, ["k"]).count() == 2
