@@ -29,24 +29,24 @@ def _neighbor(df: DataFrame, group: Sequence[str], order: Sequence[str],
     keys = group + ["_sq_b"]
     d = df.withColumn("_sq_b", bucket)
     w = Window.partitionBy(*keys).orderBy(*order)
-    shift = F.lead if forward else F.lag
-    d = d.withColumn("_sq_edge", shift(F.lit(1)).over(w).isNull())
+    shift, back = (F.lead, F.lag) if forward else (F.lag, F.lead)
+    # Edge rows need their neighbour from the adjacent bucket; end rows are the rows an
+    # adjacent bucket needs (its last row looking back, its first row looking ahead).
+    d = (d.withColumn("_sq_edge", shift(F.lit(1)).over(w).isNull())
+          .withColumn("_sq_end", back(F.lit(1)).over(w).isNull()))
     for v in values:
         d = d.withColumn(prefix + v, shift(F.col(v)).over(w))
-    # The boundary row of each bucket is its first (looking back) or last (looking ahead).
-    pick = F.max_by if not forward else F.min_by
-    ends = d.groupBy(*keys).agg(
-        pick(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(o) for o in order]))
-        .alias("_sq_end"))
+    ends = d.where("_sq_end").select(*keys, F.struct(*[F.col(v) for v in values])
+                                     .alias("_sq_val"))
     bw = Window.partitionBy(*group).orderBy("_sq_b")
-    ends = ends.withColumn("_sq_other", shift("_sq_end").over(bw)).drop("_sq_end")
+    ends = ends.select(*keys, shift("_sq_val").over(bw).alias("_sq_other"))
     inner = d.where(~F.col("_sq_edge"))
     edge = (d.where(F.col("_sq_edge")).drop(*[prefix + v for v in values])
              .join(ends, keys, "left"))
     for v in values:
         edge = edge.withColumn(prefix + v, F.col("_sq_other").getField(v))
     edge = edge.drop("_sq_other")
-    return inner.unionByName(edge).drop("_sq_b", "_sq_edge")
+    return inner.unionByName(edge).drop("_sq_b", "_sq_edge", "_sq_end")
 
 
 def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
