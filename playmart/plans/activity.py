@@ -196,21 +196,26 @@ def session_summary(listen_log: DataFrame) -> DataFrame:
                               ((F.col("_hi") - F.col("_lo")) / 1000.0).alias("duration_seconds")))
 
 
+def fingerprint(df: DataFrame, exclude: list[str]):
+    """Two independent 64-bit hashes over the columns not in ``exclude``.
+
+    Spark's hashes skip NULLs, so NULL flags are hashed too: rows that differ only in
+    which column is NULL must not share a fingerprint.
+    """
+    rest = [F.col(c) for c in df.columns if c not in exclude]
+    flags = [c.isNull() for c in rest]
+    return F.xxhash64(*rest, *flags), F.xxhash64(F.lit("second"), *rest, *flags)
+
+
 def distinct_rows_on(df: DataFrame, keep: list[str]) -> DataFrame:
     """One row per distinct whole row of ``df``, keeping only the columns ``keep``.
 
-    The other columns enter the grouping as a 128-bit fingerprint (two independent
-    64-bit hashes), so the shuffle carries the kept columns and 16 bytes instead of
-    every column of the row.
+    The other columns enter the grouping as a 128-bit fingerprint, so the shuffle
+    carries the kept columns and 16 bytes instead of every column of the row.
     """
-    rest = [F.col(c) for c in df.columns if c not in keep]
-    if not rest:
+    if not [c for c in df.columns if c not in keep]:
         return df.select(*keep).distinct()
-    # Spark's hashes skip NULLs, so NULL flags are hashed too: rows that differ only in
-    # which column is NULL must not share a fingerprint.
-    flags = [c.isNull() for c in rest]
-    h1 = F.xxhash64(*rest, *flags)
-    h2 = F.xxhash64(F.lit("second"), *rest, *flags)
+    h1, h2 = fingerprint(df, keep)
     return (df.select(*keep, h1.alias("_h1"), h2.alias("_h2")).distinct()
               .drop("_h1", "_h2"))
 

@@ -226,11 +226,19 @@ def not_null_violations(candidates: Mapping[str, tuple[DataFrame, Sequence[str]]
 
 
 def duplicate_events(listen_log: DataFrame) -> DataFrame:
-    """Log rows that occur more than once, equal in every column (NULL equal to NULL)."""
-    cols = listen_log.columns
-    return (listen_log.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
+    """Log rows that occur more than once, equal in every column (NULL equal to NULL).
+
+    Rows are grouped on the four reported columns plus a 128-bit fingerprint of the
+    others (with NULL flags), so the shuffle does not carry long user-agent strings.
+    """
+    from playmart.plans.activity import fingerprint
+
+    shown = ["source_file", "session_id", "item_in_session", "ts"]
+    h1, h2 = fingerprint(listen_log, shown)
+    return (listen_log.groupBy(*shown, h1.alias("_h1"), h2.alias("_h2"))
+                      .agg(F.count(F.lit(1)).alias("n_copies"))
                       .where(F.col("n_copies") > 1)
-                      .select("source_file", "session_id", "item_in_session", "ts", "n_copies"))
+                      .select(*shown, "n_copies"))
 
 
 def late_events(listen_log: DataFrame) -> DataFrame:
@@ -291,26 +299,37 @@ def artist_name_variants(song_records: DataFrame) -> DataFrame:
                     .where(F.col("n_variants") > 1))
 
 
+def _song_keys(catalog: DataFrame) -> DataFrame:
+    return catalog.select("artist_name", "title").distinct()
+
+
 def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Plays with no song record of the same artist name and title, per (artist, song)."""
-    plays = events.where(is_play("page")).select("artist", "song")
-    keys = catalog.select("artist_name", "title").distinct()
-    missing = plays.join(keys, (plays["artist"] == keys["artist_name"])
-                         & (plays["song"] == keys["title"]), "left_anti")
-    return missing.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("n_plays"))
+    """Plays with no song record of the same artist name and title, per (artist, song).
+
+    Plays are counted per (artist, song) first, so the anti join against the catalog
+    moves one row per distinct pair and a hit song is only a partial count per task.
+    """
+    per_pair = (events.where(is_play("page")).groupBy("artist", "song")
+                      .agg(F.count(F.lit(1)).alias("n_plays")))
+    keys = _song_keys(catalog)
+    return per_pair.join(keys, (per_pair["artist"] == keys["artist_name"])
+                         & (per_pair["song"] == keys["title"]), "left_anti")
 
 
 def match_rate_by_day(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per UTC day, plays and the share the catalog can match (each play counted once)."""
-    plays = events.where(is_play("page")).select(
-        F.to_date("ts").alias("play_date"), "artist", "song")
-    keys = catalog.select("artist_name", "title").distinct().withColumn("_hit", F.lit(True))
-    tagged = plays.join(keys, (plays["artist"] == keys["artist_name"])
-                        & (plays["song"] == keys["title"]), "left")
+    per_pair = (events.where(is_play("page"))
+                      .groupBy(F.to_date("ts").alias("play_date"), "artist", "song")
+                      .agg(F.count(F.lit(1)).alias("n")))
+    keys = _song_keys(catalog).withColumn("_hit", F.lit(True))
+    tagged = per_pair.join(keys, (per_pair["artist"] == keys["artist_name"])
+                           & (per_pair["song"] == keys["title"]), "left")
     return (tagged.groupBy("play_date")
-                  .agg(F.count(F.lit(1)).alias("n_plays"),
-                       F.count("_hit").alias("n_matched"))
-                  .withColumn("match_rate", F.col("n_matched") / F.col("n_plays")))
+                  .agg(F.sum("n").alias("n_plays"),
+                       F.sum(F.when(F.col("_hit"), F.col("n")).otherwise(0)).alias("n_matched"))
+                  .select("play_date", F.col("n_plays").cast("bigint"),
+                          F.col("n_matched").cast("bigint"),
+                          (F.col("n_matched") / F.col("n_plays")).alias("match_rate")))
 
 
 def normalized_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
