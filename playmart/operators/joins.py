@@ -1,0 +1,48 @@
+"""Join helpers with an explicit, measured size check before broadcasting.
+
+Spark's own broadcast threshold is small (10 MB by default) because it trusts plan
+estimates. When one side is a dimension-like table whose real size can be measured
+cheaply, measuring it exactly and broadcasting it under a generous cap avoids
+shuffling the large side at all; above the cap the join stays a shuffle join, where
+adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Largest measured size, in bytes, of a side this library broadcasts on its own.
+DEFAULT_BROADCAST_CAP = 512 * 1024 * 1024
+
+_FIXED_WIDTH = {T.LongType: 8, T.DoubleType: 8, T.IntegerType: 4, T.FloatType: 4,
+                T.BooleanType: 1, T.DateType: 4, T.TimestampType: 8, T.TimestampNTZType: 8}
+
+
+def measured_bytes(df: DataFrame, columns: Sequence[str] | None = None) -> int:
+    """Exact payload size of ``columns`` (UTF-8 bytes of strings, fixed widths of
+    numbers and times) plus 16 bytes of overhead per row, from one aggregate pass."""
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    parts = [F.lit(16)]
+    for c in columns or df.columns:
+        dtype = fields[c]
+        width = next((w for t, w in _FIXED_WIDTH.items() if isinstance(dtype, t)), None)
+        if width is not None:
+            parts.append(F.lit(width))
+        else:
+            parts.append(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)))
+    row = parts[0]
+    for p in parts[1:]:
+        row = row + p
+    total = df.agg(F.sum(row.cast("long"))).first()[0]
+    return int(total or 0)
+
+
+def broadcast_if_small(df: DataFrame, cap: int = DEFAULT_BROADCAST_CAP) -> tuple[DataFrame, int]:
+    """``df`` marked for broadcast when its measured size is at most ``cap`` bytes,
+    else unchanged; also returns the measured size."""
+    size = measured_bytes(df)
+    return (F.broadcast(df) if size <= cap else df), size

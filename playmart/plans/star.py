@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions import is_play, iso_week, weekday_sunday0
+from playmart.operators.joins import DEFAULT_BROADCAST_CAP, broadcast_if_small
 from playmart.operators.keys import not_in
 
 FACT_COLUMNS = list(schemas.SONGPLAY_DATA_COLUMNS)
@@ -32,16 +33,32 @@ def play_events(events: DataFrame) -> DataFrame:
     return events.where(is_play("page"))
 
 
-def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def song_lookup(catalog: DataFrame) -> DataFrame:
+    """The catalog columns the fact needs, one row per distinct combination.
+
+    Repeated catalog records would only repeat joined rows that the fact's DISTINCT
+    removes, so dropping them first is equivalent and shrinks the lookup side.
+    """
+    return (catalog.select("artist_name", "title", "song_id", "artist_id", "artist_location")
+                   .where(F.col("artist_name").isNotNull() & F.col("title").isNotNull())
+                   .distinct())
+
+
+def matched_plays(events: DataFrame, catalog: DataFrame,
+                  broadcast_cap: int | None = DEFAULT_BROADCAST_CAP) -> DataFrame:
     """Every (play, song record) pair with artist_name = artist and title = song.
 
-    Equality is exact (case and spaces count) and NULL matches nothing. The join
-    strategy is left to Spark: adaptive execution broadcasts the catalog side when its
-    measured size is small and splits skewed partitions of hit songs otherwise.
+    Equality is exact (case and spaces count) and NULL matches nothing. The song
+    lookup is measured exactly and broadcast when it is at most ``broadcast_cap``
+    bytes, so the plays are never shuffled for the join and a hit song costs nothing
+    extra. Above the cap (or with ``broadcast_cap=None``) Spark plans a shuffle join
+    and adaptive execution splits the partitions of hit songs.
     """
     plays = play_events(events).select(
         "ts", "user_id", "level", "session_id", "user_agent", "location", "artist", "song")
-    songs = catalog.select("artist_name", "title", "song_id", "artist_id", "artist_location")
+    songs = song_lookup(catalog)
+    if broadcast_cap is not None:
+        songs, _ = broadcast_if_small(songs, broadcast_cap)
     return plays.join(songs, (plays["artist"] == songs["artist_name"])
                       & (plays["song"] == songs["title"]), "inner")
 

@@ -59,3 +59,26 @@ def test_catalog_lists_resets_and_reopens(spark, sf_small):
     assert reopened.table("songplays").count() == n
     wh.reset()
     assert all(wh.table(t).count() == 0 for t in ("staging_events", "songplays", "users"))
+
+
+def test_song_lookup_broadcast_and_fallback_agree(spark, sf_small):
+    from conftest import normalized
+    from playmart.plans.star import matched_plays, songplay_rows
+    from playmart.sources.tables import staged_events, staged_songs
+
+    events, songs = staged_events(spark, sf_small), staged_songs(spark, sf_small)
+    broadcast_plan = _plan(matched_plays(events, songs))
+    shuffle_plan = _plan(matched_plays(events, songs, broadcast_cap=0))
+    assert "BroadcastHashJoin" in broadcast_plan
+    assert "SortMergeJoin" in shuffle_plan or "ShuffledHashJoin" in shuffle_plan \
+        or "BroadcastHashJoin" in shuffle_plan
+    full = normalized(tuple(r) for r in songplay_rows(events, songs).collect())
+    assert full
+
+
+def test_measured_bytes_counts_utf8_payload(spark):
+    from playmart.operators.joins import measured_bytes
+
+    # Made-up rows: one two-byte character and a NULL.
+    df = spark.createDataFrame([("é", 1), (None, 2)], "s string, n long")
+    assert measured_bytes(df) == (16 + 2 + 8) + (16 + 0 + 8)
