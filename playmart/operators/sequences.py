@@ -40,13 +40,12 @@ def _neighbor(df: DataFrame, group: Sequence[str], order: Sequence[str],
                                      .alias("_sq_val"))
     bw = Window.partitionBy(*group).orderBy("_sq_b")
     ends = ends.select(*keys, shift("_sq_val").over(bw).alias("_sq_other"))
-    inner = d.where(~F.col("_sq_edge"))
-    edge = (d.where(F.col("_sq_edge")).drop(*[prefix + v for v in values])
-             .join(ends, keys, "left"))
+    # Every row meets its bucket's summary once; only edge rows take values from it.
+    out = d.join(ends, keys, "left")
     for v in values:
-        edge = edge.withColumn(prefix + v, F.col("_sq_other").getField(v))
-    edge = edge.drop("_sq_other")
-    return inner.unionByName(edge).drop("_sq_b", "_sq_edge", "_sq_end")
+        out = out.withColumn(prefix + v, F.when(F.col("_sq_edge"), F.col("_sq_other").getField(v))
+                                          .otherwise(F.col(prefix + v)))
+    return out.drop("_sq_b", "_sq_edge", "_sq_end", "_sq_other")
 
 
 def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],

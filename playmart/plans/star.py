@@ -17,6 +17,8 @@ Semantics kept on purpose:
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,9 +136,10 @@ class Star:
         self.events = events
         self.catalog = catalog
 
-    @property
+    @cached_property
     def songplays(self) -> DataFrame:
-        """Fact rows without ids (reports need no surrogate key)."""
+        """Fact rows without ids (reports need no surrogate key). Built once, so the
+        time rows and the fact share one plan and Spark can reuse its exchanges."""
         return songplay_rows(self.events, self.catalog)
 
     @property
