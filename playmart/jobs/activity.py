@@ -16,6 +16,10 @@ def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.daily_active_users(_log(spark, source_dir))
 
 
+def daily_plays_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.daily_plays_by_level(_log(spark, source_dir))
+
+
 def listening_time_per_user_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.listening_time_per_user_day(_log(spark, source_dir))
 

@@ -11,6 +11,7 @@ from playmart.sources.tables import read_source
 
 CASES = [
     (jobs.daily_active_users, plans.DAILY_ACTIVE_USERS_SQL),
+    (jobs.daily_plays_by_level, plans.DAILY_PLAYS_BY_LEVEL_SQL),
     (jobs.listening_time_per_user_day, plans.LISTENING_TIME_PER_USER_DAY_SQL),
     (jobs.session_summary, plans.SESSION_SUMMARY_SQL),
     (jobs.skipped_plays, plans.SKIPPED_PLAYS_SQL),
