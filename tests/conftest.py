@@ -51,11 +51,9 @@ def duck(source_dir: str):
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -67,8 +65,29 @@ def normalized(rows) -> list:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+def _coarse(v):
+    if isinstance(v, float) and not math.isnan(v):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(spark_df, sql: str, source_dir: str):
-    got = normalized(tuple(r) for r in spark_df.collect())
-    want = normalized(duck(source_dir).execute(sql).fetchall())
+    """Equal multisets of rows; floats agree to a relative 1e-9 (sums of doubles depend
+    on the order in which each engine adds them)."""
+    got = sorted(normalized(tuple(r) for r in spark_df.collect()),
+                 key=lambda r: repr(_coarse(r)))
+    want = sorted(normalized(duck(source_dir).execute(sql).fetchall()),
+                  key=lambda r: repr(_coarse(r)))
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    for g, w in zip(got, want):
+        assert _close(g, w), (g, w)
