@@ -159,7 +159,7 @@ FROM p
 
 DAILY_PLAYS_BY_LEVEL_SQL = f"""
 SELECT CAST({TS} AS DATE) AS play_date, level, count(*) AS n_plays,
-       count(DISTINCT user_id) AS n_users, round(coalesce(sum(length), 0), 3) AS seconds
+       count(DISTINCT user_id) AS n_users, CAST(coalesce(sum(CAST(length AS DECIMAL(18, 5))), 0) AS DOUBLE) AS seconds
 FROM listen_log WHERE page LIKE '%NextSong%'
 GROUP BY 1, 2
 """
@@ -182,15 +182,18 @@ def daily_active_users(listen_log: DataFrame) -> DataFrame:
 
 def daily_plays_by_level(listen_log: DataFrame) -> DataFrame:
     """Per UTC day and subscription level: plays, distinct signed-in listeners and
-    listening seconds (rounded to the millisecond), to follow how much listening the
-    free and paid tiers carry."""
+    listening seconds, to follow how much listening the free and paid tiers carry.
+
+    Lengths are summed as exact decimals at 10-microsecond precision, so the total does
+    not depend on the order in which partial sums meet."""
     plays = listen_log.where(is_play("page"))
     return (plays.select(F.to_date(from_epoch_millis("ts")).alias("play_date"), "level",
                          "user_id", "length")
                  .groupBy("play_date", "level")
                  .agg(F.count(F.lit(1)).alias("n_plays"),
                       F.count_distinct("user_id").alias("n_users"),
-                      F.round(F.coalesce(F.sum("length"), F.lit(0.0)), 3).alias("seconds")))
+                      F.coalesce(F.sum(F.col("length").cast("decimal(18,5)")), F.lit(0))
+                       .cast("double").alias("seconds")))
 
 
 def listening_time_per_user_day(listen_log: DataFrame) -> DataFrame:
