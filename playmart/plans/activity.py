@@ -26,7 +26,7 @@ FROM listen_log GROUP BY 1
 
 LISTENING_TIME_PER_USER_DAY_SQL = f"""
 SELECT user_id, CAST({TS} AS DATE) AS play_date, count(*) AS n_plays,
-       coalesce(sum(length), 0) AS seconds
+       CAST(coalesce(sum(CAST(length AS DECIMAL(38, 10))), 0) AS DOUBLE) AS seconds
 FROM listen_log WHERE page LIKE '%NextSong%' AND user_id IS NOT NULL
 GROUP BY 1, 2
 """
@@ -159,7 +159,8 @@ FROM p
 
 DAILY_PLAYS_BY_LEVEL_SQL = f"""
 SELECT CAST({TS} AS DATE) AS play_date, level, count(*) AS n_plays,
-       count(DISTINCT user_id) AS n_users, CAST(coalesce(sum(CAST(length AS DECIMAL(18, 5))), 0) AS DOUBLE) AS seconds
+       count(DISTINCT user_id) AS n_users,
+       CAST(coalesce(sum(CAST(length AS DECIMAL(38, 10))), 0) AS DOUBLE) AS seconds
 FROM listen_log WHERE page LIKE '%NextSong%'
 GROUP BY 1, 2
 """
@@ -167,6 +168,12 @@ GROUP BY 1, 2
 # ------------------------------------------------------------------ plans
 
 
+def exact_sum(c: str):
+    """Sum of a double column as an exact decimal, returned as the nearest double; 0 when
+    every value is NULL. The result does not depend on the order of addition."""
+    return F.coalesce(F.sum(F.col(c).cast("decimal(38,10)")), F.lit(0)).cast("double")
+
+
 def signed_in(listen_log: DataFrame) -> DataFrame:
     return listen_log.where(F.col("user_id").isNotNull())
 
@@ -184,26 +191,25 @@ def daily_plays_by_level(listen_log: DataFrame) -> DataFrame:
     """Per UTC day and subscription level: plays, distinct signed-in listeners and
     listening seconds, to follow how much listening the free and paid tiers carry.
 
-    Lengths are summed as exact decimals at 10-microsecond precision, so the total does
-    not depend on the order in which partial sums meet."""
+    Lengths are summed as exact decimals, so the total does not depend on the order in
+    which partial sums meet."""
     plays = listen_log.where(is_play("page"))
     return (plays.select(F.to_date(from_epoch_millis("ts")).alias("play_date"), "level",
                          "user_id", "length")
                  .groupBy("play_date", "level")
                  .agg(F.count(F.lit(1)).alias("n_plays"),
                       F.count_distinct("user_id").alias("n_users"),
-                      F.coalesce(F.sum(F.col("length").cast("decimal(18,5)")), F.lit(0))
-                       .cast("double").alias("seconds")))
+                      exact_sum("length").alias("seconds")))
 
 
 def listening_time_per_user_day(listen_log: DataFrame) -> DataFrame:
-    """Plays and summed song length per signed-in user and UTC day."""
+    """Plays and summed song length per signed-in user and UTC day (an exact sum)."""
     plays = signed_in(listen_log).where(is_play("page"))
     return (plays.select("user_id", F.to_date(from_epoch_millis("ts")).alias("play_date"),
                          "length")
                  .groupBy("user_id", "play_date")
                  .agg(F.count(F.lit(1)).alias("n_plays"),
-                      F.coalesce(F.sum("length"), F.lit(0.0)).alias("seconds")))
+                      exact_sum("length").alias("seconds")))
 
 
 def session_summary(listen_log: DataFrame) -> DataFrame:
