@@ -128,11 +128,21 @@ def pending_log_rows(log_rows: DataFrame, ledger: DataFrame) -> DataFrame:
 def resume_log_load(wh: Warehouse, staged_log: DataFrame) -> DataFrame:
     """Stage only log files not yet loaded, then record them in the ledger.
 
-    ``staged_log`` has the staging_events columns (with ``source_file``). The staged
-    rows are checkpointed so the append and the ledger entries describe the same rows.
-    The ledger entry follows the append; a crash between the two reloads those files
-    on the next run. Returns the rows appended.
+    ``staged_log`` has the staging_events columns (with ``source_file``). A file counts
+    as loaded when the ledger says so or when staging already holds its rows; the latter
+    covers a run stopped between its append and its ledger entry, whose ledger entry is
+    written now instead of loading the file twice. The staged rows are checkpointed so
+    the append and the ledger entries describe the same rows. Returns the rows appended.
     """
+    staged_files = wh.table("staging_events").select("source_file").distinct()
+    ledger = wh.table("load_ledger")
+    unrecorded = staged_files.join(
+        ledger.where(F.col("status") == "loaded").select("source_file"), "source_file",
+        "left_anti").checkpoint(eager=True)
+    if not unrecorded.isEmpty():
+        wh.append("load_ledger", unrecorded.select(
+            "source_file", F.current_timestamp().alias("loaded_at"),
+            F.lit("loaded").alias("status")))
     pending = pending_log_rows(staged_log, wh.table("load_ledger")).checkpoint(eager=True)
     wh.append("staging_events", pending)
     files = (pending.select("source_file").distinct()

@@ -129,3 +129,17 @@ def test_adhoc_sql_over_loaded_tables(spark, sf_small):
     assert_same_rows(jobs.adhoc_sql(spark, sf_small), jobs.ADHOC_SQL_SQL, sf_small)
     got = jobs.adhoc_sql(spark, sf_small, "SELECT count(*) FROM time").collect()[0][0]
     assert got > 0
+
+
+def test_resume_after_a_stop_between_append_and_ledger(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    wh = Warehouse.fresh(spark)
+    events = staged_events(spark, sf_small)
+    one_file = events.select("source_file").distinct().orderBy("source_file").first()[0]
+    # A run that appended one file and stopped before writing its ledger entry.
+    wh.append("staging_events", events.where(F.col("source_file") == one_file))
+    pipeline.resume_log_load(wh, events)
+    assert wh.table("staging_events").count() == events.count()
+    loaded = wh.table("load_ledger").where("status = 'loaded'").select("source_file")
+    assert loaded.distinct().count() == events.select("source_file").distinct().count()
