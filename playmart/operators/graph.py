@@ -17,7 +17,7 @@ CHECKPOINT_EVERY = 5
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-9, max_iter: int = 100) -> DataFrame:
+             tol: float = 1e-9, max_iter: int = 150) -> DataFrame:
     """PageRank of ``nodes(node)`` over weighted ``edges(src, dst, w)``.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) w(u,v)/W(u) + D/N), where W(u) is
