@@ -19,7 +19,6 @@ from playmart.operators.keys import anti_join_rows, assign_ids, next_id
 from playmart.plans.activity import latest_user_rows, level_periods
 from playmart.plans.star import (FACT_COLUMNS, new_artist_rows, new_song_rows, new_user_rows,
                                  songplay_rows, time_rows)
-from playmart.functions import from_epoch_millis
 from playmart.warehouse import NotNullViolation, Warehouse
 
 
@@ -213,6 +212,3 @@ def staging_as_log(staged: DataFrame) -> DataFrame:
         "gender", "location", "registration", "user_agent", "method", "status",
         "source_file")
 
-
-def log_rows_with_timestamps(listen_log: DataFrame) -> DataFrame:
-    return listen_log.withColumn("ts", from_epoch_millis("ts"))
