@@ -71,3 +71,9 @@ def top_songs_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def artist_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.artist_monthly_trend(star_from_sources(spark, source_dir).songplays)
+
+
+def dashboard_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline totals of one load: plays, users, songs, artists, first and last play."""
+    star = star_from_sources(spark, source_dir)
+    return reports.dashboard_summary(star.songplays, star.users, star.songs, star.artists)

@@ -119,6 +119,16 @@ FROM monthly c LEFT JOIN monthly p
 """
 
 
+DASHBOARD_SUMMARY_SQL = FACT_SQL + """
+SELECT (SELECT count(*) FROM fact) AS n_plays,
+       (SELECT count(DISTINCT user_id) FROM users) AS n_users,
+       (SELECT count(DISTINCT song_id) FROM songs) AS n_songs,
+       (SELECT count(DISTINCT artist_id) FROM artists) AS n_artists,
+       (SELECT min(start_time) FROM fact) AS first_play,
+       (SELECT max(start_time) FROM fact) AS last_play
+"""
+
+
 def _count_by(df: DataFrame, key: str, out: str = "n") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
@@ -222,3 +232,32 @@ def artist_monthly_trend(songplays: DataFrame) -> DataFrame:
                          prev_n.alias("prev_nplays"),
                          (F.col("nplays") - prev_n).alias("change"))
 
+
+
+def dashboard_summary(songplays: DataFrame, users: DataFrame, songs: DataFrame,
+                      artists: DataFrame) -> DataFrame:
+    """One row of load totals: fact rows, distinct users, songs and artists, and the
+    first and last play time, for the message that closes a load.
+
+    Each table gives one aggregated row; the rows are stacked and folded by a single
+    global aggregate, so no table is joined to another.
+    """
+    ntz = "timestamp_ntz"
+    none_t = F.lit(None).cast(ntz)
+    stacked = [
+        songplays.agg(F.count(F.lit(1)).alias("n"), F.min("start_time").alias("t0"),
+                      F.max("start_time").alias("t1")).withColumn("metric", F.lit("n_plays")),
+        users.agg(F.count_distinct("user_id").alias("n"))
+             .select("n", none_t.alias("t0"), none_t.alias("t1"), F.lit("n_users").alias("metric")),
+        songs.agg(F.count_distinct("song_id").alias("n"))
+             .select("n", none_t.alias("t0"), none_t.alias("t1"), F.lit("n_songs").alias("metric")),
+        artists.agg(F.count_distinct("artist_id").alias("n"))
+               .select("n", none_t.alias("t0"), none_t.alias("t1"),
+                       F.lit("n_artists").alias("metric")),
+    ]
+    rows = stacked[0]
+    for part in stacked[1:]:
+        rows = rows.unionByName(part)
+    pick = [F.max(F.when(F.col("metric") == m, F.col("n"))).cast("bigint").alias(m)
+            for m in ("n_plays", "n_users", "n_songs", "n_artists")]
+    return rows.agg(*pick, F.min("t0").alias("first_play"), F.max("t1").alias("last_play"))

@@ -21,6 +21,7 @@ CASES = [
     (jobs.plays_by_hour_weekday, plans.PLAYS_BY_HOUR_WEEKDAY_SQL),
     (jobs.top_songs_per_day, plans.TOP_SONGS_PER_DAY_SQL),
     (jobs.artist_monthly_trend, plans.ARTIST_MONTHLY_TREND_SQL),
+    (jobs.dashboard_summary, plans.DASHBOARD_SUMMARY_SQL),
 ]
 
 
