@@ -207,7 +207,8 @@ def partitioned_fact_export(spark: SparkSession, source_dir: str) -> DataFrame:
     pipeline.append_songplays(wh, *_sources(spark, source_dir))
     path = fresh_dir(spark, "songplays-by-date")
     pipeline.export_by_date(wh.table("songplays"), path)
-    schema = T.StructType(schemas.SONGPLAYS.schema.fields + [T.StructField("play_date", T.DateType())])
+    schema = T.StructType(schemas.SONGPLAYS.schema.fields
+                          + [T.StructField("play_date", T.DateType())])
     back = spark.read.schema(schema).option("basePath", path).parquet(path)
     return back.groupBy("play_date").agg(F.count(F.lit(1)).alias("n_rows"))
 

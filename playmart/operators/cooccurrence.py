@@ -78,7 +78,7 @@ def co_occurrence(pairs: DataFrame, entity: str, item: str, min_count: int = 1,
     partial = block_pairs.mapInPandas(_cell_products(item_block), PRODUCT_SCHEMA)
     totals = partial.groupBy("i", "j").agg(F.sum("n").alias("n")).where(
         F.col("n") >= min_count)
-    names = items.select(F.col("idx"), F.col("item"))
-    return (totals.join(names.withColumnRenamed("idx", "i").withColumnRenamed("item", "item_a"), "i")
-                  .join(names.withColumnRenamed("idx", "j").withColumnRenamed("item", "item_b"), "j")
+    first = items.select(F.col("idx").alias("i"), F.col("item").alias("item_a"))
+    second = items.select(F.col("idx").alias("j"), F.col("item").alias("item_b"))
+    return (totals.join(first, "i").join(second, "j")
                   .select("item_a", "item_b", F.col("n").cast("bigint").alias("n")))

@@ -42,8 +42,9 @@ def append_songplays(wh: Warehouse, events: DataFrame, catalog: DataFrame,
     """Append the distinct fact rows with dense ids above the stored maximum.
 
     Rows are range-partitioned by start time and sorted by the eight data columns, so
-    the stored files follow the declared sort key and ids follow that order. With ``idempotent`` only rows not already stored (all eight
-    data columns equal, NULL equal to NULL) are appended.
+    the stored files follow the declared sort key and ids follow that order. With
+    ``idempotent`` only rows not already stored (all eight data columns equal, NULL
+    equal to NULL) are appended.
     """
     stored = wh.table("songplays")
     rows = songplay_rows(events, catalog)
