@@ -36,14 +36,13 @@ def play_events(events: DataFrame) -> DataFrame:
 
 
 def song_lookup(catalog: DataFrame) -> DataFrame:
-    """The catalog columns the fact needs, one row per distinct combination.
+    """The catalog columns the fact needs, for records that can match a play.
 
-    Repeated catalog records would only repeat joined rows that the fact's DISTINCT
-    removes, so dropping them first is equivalent and shrinks the lookup side.
+    Repeated catalog records only repeat joined rows that the fact's DISTINCT removes,
+    so they are kept here rather than removed with an extra shuffle.
     """
     return (catalog.select("artist_name", "title", "song_id", "artist_id", "artist_location")
-                   .where(F.col("artist_name").isNotNull() & F.col("title").isNotNull())
-                   .distinct())
+                   .where(F.col("artist_name").isNotNull() & F.col("title").isNotNull()))
 
 
 def matched_plays(events: DataFrame, catalog: DataFrame,
