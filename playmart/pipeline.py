@@ -38,18 +38,26 @@ def load_staging(wh: Warehouse, events: DataFrame, songs: DataFrame) -> None:
 
 
 def append_songplays(wh: Warehouse, events: DataFrame, catalog: DataFrame,
-                     idempotent: bool = False) -> None:
+                     idempotent: bool = False, scope_to_new_times: bool = False) -> None:
     """Append the distinct fact rows with dense ids above the stored maximum.
 
     Rows are range-partitioned by start time and sorted by the eight data columns, so
     the stored files follow the declared sort key and ids follow that order. With
     ``idempotent`` only rows not already stored (all eight data columns equal, NULL
-    equal to NULL) are appended.
+    equal to NULL) are appended. ``scope_to_new_times`` first narrows the stored side to
+    the new rows' start-time range (and NULL start times), which suits small batches:
+    an equal stored row must share the start time, so only those rows can match.
     """
     stored = wh.table("songplays")
     rows = songplay_rows(events, catalog)
     if idempotent:
-        rows = anti_join_rows(rows, stored, FACT_COLUMNS)
+        scope = stored
+        if scope_to_new_times:
+            rows = rows.checkpoint()
+            lo, hi = rows.agg(F.min("start_time"), F.max("start_time")).first()
+            in_range = F.col("start_time").between(lo, hi) if lo is not None else F.lit(False)
+            scope = stored.where(F.col("start_time").isNull() | in_range)
+        rows = anti_join_rows(rows, scope, FACT_COLUMNS)
     start = next_id(stored, "songplay_id")
     wh.append("songplays", assign_ids(rows, "songplay_id", start, order_by=FACT_COLUMNS),
               presorted=True)

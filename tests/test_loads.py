@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same_rows
 from playmart import pipeline
 from playmart.jobs import loads as jobs
+from playmart.plans.star import songplay_rows
 from playmart.sources.tables import read_source, staged_events, staged_songs
 from playmart.warehouse import NotNullViolation, Warehouse
 
@@ -143,3 +144,19 @@ def test_resume_after_a_stop_between_append_and_ledger(spark, sf_small):
     assert wh.table("staging_events").count() == events.count()
     loaded = wh.table("load_ledger").where("status = 'loaded'").select("source_file")
     assert loaded.distinct().count() == events.select("source_file").distinct().count()
+
+
+def test_scoped_idempotent_append_matches_the_full_check(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    events, songs = staged_events(spark, sf_small), staged_songs(spark, sf_small)
+    days = [r[0] for r in events.select(F.to_date("ts")).distinct().orderBy(1).collect()]
+    wh = Warehouse.fresh(spark)
+    # Overlapping slices, as arriving batches with late rows would be.
+    for lo, hi in ((0, len(days) // 2), (len(days) // 3, len(days)), (0, len(days))):
+        part = events.where(F.to_date("ts").isin(days[lo:hi]))
+        pipeline.append_songplays(wh, part, songs, idempotent=True, scope_to_new_times=True)
+    fact = wh.table("songplays")
+    cols = [c for c in fact.columns if c != "songplay_id"]
+    assert fact.count() == fact.select(*cols).distinct().count()
+    assert fact.count() == songplay_rows(events, songs).count()
