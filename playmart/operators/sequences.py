@@ -71,28 +71,30 @@ def gap_sessions(events: DataFrame, user: str, ts_ms: str, gap_ms: int,
 
     A session starts at a user's first event and at every event more than ``gap_ms``
     after the user's previous event; equal times never split. Events need non-NULL
-    ``user`` and ``ts_ms``. Within a (user, bucket) the start is carried forward with a
-    window; starts from earlier buckets come from the per-bucket summary.
+    ``user`` and ``ts_ms``. Within a (user, bucket) the previous time and the running
+    session start come from windows; across buckets they come from each bucket's last
+    row (one row per bucket), shifted along the user's buckets.
     """
     keys = [user, "_gs_b"]
     d = events.withColumn("_gs_b", time_bucket(ts_ms, bucket_ms))
     w_in = Window.partitionBy(*keys).orderBy(ts_ms)
     w_buckets = Window.partitionBy(user).orderBy("_gs_b")
+    d = (d.withColumn("_gs_lag", F.lag(ts_ms).over(w_in))
+          .withColumn("_gs_end", F.lead(F.lit(1)).over(w_in).isNull()))
 
-    last_ts = (d.groupBy(*keys).agg(F.max(ts_ms).alias("_gs_max"))
-                .withColumn("_gs_prev_max", F.lag("_gs_max").over(w_buckets))
-                .drop("_gs_max"))
-    d = d.join(last_ts, keys, "left")
-    prev_ts = F.coalesce(F.lag(ts_ms).over(w_in), F.col("_gs_prev_max"))
+    prev_max = (d.where("_gs_end")
+                 .select(*keys, F.lag(ts_ms).over(w_buckets).alias("_gs_prev_max")))
+    d = d.join(prev_max, keys, "left")
+    prev_ts = F.coalesce(F.col("_gs_lag"), F.col("_gs_prev_max"))
     d = d.withColumn("_gs_start", F.when(prev_ts.isNull() | (F.col(ts_ms) - prev_ts > gap_ms),
                                          F.col(ts_ms)))
     upto = w_in.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_gs_in", F.last("_gs_start", ignorenulls=True).over(upto))
 
-    carry = (d.groupBy(*keys).agg(F.max("_gs_start").alias("_gs_last_start"))
-              .withColumn("_gs_carry", F.last("_gs_last_start", ignorenulls=True).over(
-                  w_buckets.rowsBetween(Window.unboundedPreceding, -1)))
-              .drop("_gs_last_start"))
+    earlier = w_buckets.rowsBetween(Window.unboundedPreceding, -1)
+    carry = (d.where("_gs_end")
+              .select(*keys, F.last("_gs_in", ignorenulls=True).over(earlier).alias("_gs_carry")))
     d = d.join(carry, keys, "left")
     return (d.withColumn("session_start_ms", F.coalesce("_gs_in", "_gs_carry"))
-             .drop("_gs_b", "_gs_prev_max", "_gs_start", "_gs_in", "_gs_carry"))
+             .drop("_gs_b", "_gs_lag", "_gs_end", "_gs_prev_max", "_gs_start", "_gs_in",
+                   "_gs_carry"))

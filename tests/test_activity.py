@@ -69,3 +69,33 @@ def test_distinct_rows_tell_null_positions_apart(spark):
     rows = [(1, "x", None), (1, "x", None), (1, None, "x")]
     df = spark.createDataFrame(rows, "k long, a string, b string")
     assert distinct_rows_on(df, ["k"]).count() == 2
+
+
+def test_gap_sessions_match_brute_force(spark):
+    import random
+
+    from playmart.operators.sequences import gap_sessions
+
+    gap = 1_800_000
+    rng = random.Random(5)
+    rows = []
+    for user in range(6):
+        t = rng.randrange(0, 10 * 3_600_000)
+        for _ in range(60):
+            rows.append((user, t))
+            t += rng.choice([0, 1, gap - 1, gap, gap + 1, 3 * gap, 7_200_000, 60_000])
+    # Made-up events: user 0 also gets exact repeats.
+    rows += rows[:5]
+    df = spark.createDataFrame(rows, "user_id long, ts long")
+    got = sorted((r.user_id, r.ts, r.session_start_ms)
+                 for r in gap_sessions(df, "user_id", "ts", gap).collect())
+    want = []
+    for user in range(6):
+        times = sorted(t for u, t in rows if u == user)
+        start, prev = None, None
+        for t in times:
+            if prev is None or t - prev > gap:
+                start = t
+            want.append((user, t, start))
+            prev = t
+    assert got == sorted(want)
