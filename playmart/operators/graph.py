@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import checkpoint_root
+from playmart.session import checkpoint_root, stored
 
 CHECKPOINT_EVERY = 5
 
@@ -56,6 +56,48 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     return ranks
 
 
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph in a logarithmic number of rounds.
+
+    ``edges(a, b)`` links nodes of one ordered type. Each round rewires every node's larger
+    neighbours to its smallest one, then its smaller neighbours likewise, so that trees
+    flatten towards stars whatever the graph's diameter. Minima are combined per task
+    before the shuffle, and the joins are plain equi-joins that adaptive execution splits
+    at hubs. NULL ends and self links are ignored. Returns (node, component) for every
+    linked node, component being the smallest node it can reach.
+    """
+    def towards_minimum(links: DataFrame, smaller_only: bool) -> DataFrame:
+        seen = links if smaller_only else links.union(links.select("b", "a"))
+        lowest = seen.groupBy("a").agg(F.min("b").alias("_low"))
+        lowest = lowest.select("a", F.least("a", "_low").alias("_low"))
+        moved = seen.join(lowest, "a")
+        if smaller_only:
+            ends = F.explode(F.array("a", "b"))
+        else:
+            moved, ends = moved.where("b > a"), F.col("b")
+        return (moved.select(ends.alias("a"), F.col("_low").alias("b"))
+                     .where("a <> b").distinct())
+
+    def mark(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
+                          .first())
+
+    links = stored(edges.where("a <> b")
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct(), "links")
+    before = mark(links)
+    while True:
+        wide = stored(towards_minimum(links, smaller_only=False), "links")
+        links = stored(towards_minimum(wide, smaller_only=True), "links")
+        after = mark(links)
+        if after == before:
+            break
+        before = after
+    roots = links.select(F.col("b").alias("node")).distinct()
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                 .union(roots.select("node", F.col("node").alias("component"))))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest-label propagation over an undirected bipartite graph.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,6 +69,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint root and read it back.
+
+    Cuts lineage like ``checkpoint()``, but as compressed columns that later steps can
+    prune, and it outlives any executor.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_name(prefix: str) -> str:
     """A new identifier usable as a database or view name."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
