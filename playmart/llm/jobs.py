@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, convnet, mixing, pseudonyms, simhash
+from playmart.llm import bpe, chat, convnet, mixing, outliers, pseudonyms, simhash, topk
 
 PSEUDONYM_KEY = "spark.playmart.pseudonymKey"
 ACCEPTED = 0.3
@@ -73,3 +73,20 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = simhash.near_duplicates(table(spark, source_dir, "documents"), shingle=3, radius=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
                          .alias("fingerprint"), "component_id")
+
+
+def training_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged conversations that no longer one continues, as marked-up training texts."""
+    return chat.render(chat.longest_snapshots(table(spark, source_dir, "conversations")))
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of each document and whether rules and its peers let it stay."""
+    return outliers.judge(table(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    vectors = topk.whole_vectors(table(spark, source_dir, "embeddings"))
+    found = topk.nearest(vectors.where("id % 20 = 0"), vectors, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
