@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.keys import assign_ids
+from playmart.session import stored
 
 PRODUCT_SCHEMA = "i long, j long, n long"
 
@@ -58,7 +59,9 @@ def co_occurrence(pairs: DataFrame, entity: str, item: str, min_count: int = 1,
     Returns (item_a, item_b, n) with n the number of distinct entities holding both.
     """
     links = pairs.select(F.col(entity).alias("e"), F.col(item).alias("item")).where(
-        F.col("e").isNotNull() & F.col("item").isNotNull()).distinct().checkpoint()
+        F.col("e").isNotNull() & F.col("item").isNotNull()).distinct()
+    held = links.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    links = stored(links.join(held.select("item"), "item").select("e", "item"), "links")
     items = assign_ids(links.select("item").distinct(), "idx", order_by=["item"])
     n_entities = links.select("e").distinct().count()
     entity_blocks = max(1, math.ceil(n_entities / entity_block))

@@ -52,8 +52,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         ranks.unpersist()
         ranks, dangling = new, stats["dangling"]
         if stats["delta"] < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {stats['delta']:.2g} after {max_iter} rounds")
 
 
 def linked_groups(edges: DataFrame) -> DataFrame:
@@ -99,28 +99,15 @@ def linked_groups(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Smallest-label propagation over an undirected bipartite graph.
+    """Groups of left nodes that share right nodes, directly or through others.
 
-    ``edges(left, right)`` links a left node (labelled by its own value) to a right
-    node. Each round, right nodes take the smallest label of their left neighbours and
-    left nodes the smallest label of their right neighbours, until no label changes.
-    Returns (left, component) with component the smallest left node reachable.
+    ``edges(left, right)``; every left node is linked to the smallest one at each of its right
+    nodes, which keeps the groups and needs no pairs. Returns (left, component), component
+    being the smallest left node reachable.
     """
-    checkpoint_root(edges.sparkSession)
-    links = edges.select("left", "right").distinct().checkpoint()
-    labels = links.select("left").distinct().select("left", F.col("left").alias("label"))
-    labels = labels.checkpoint()
-    i = 0
-    while True:
-        i += 1
-        right = (links.join(labels, "left").groupBy("right")
-                      .agg(F.min("label").alias("rlabel")))
-        left = (links.join(right, "right").groupBy("left")
-                     .agg(F.min("rlabel").alias("label")))
-        left = left.checkpoint() if i % CHECKPOINT_EVERY == 0 else left.cache()
-        changed = (left.join(labels.withColumnRenamed("label", "_old"), "left")
-                       .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels.unpersist()
-        labels = left
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    links = edges.select("left", "right").distinct()
+    first = links.groupBy("right").agg(F.min("left").alias("b"))
+    groups = linked_groups(links.join(first, "right").select(F.col("left").alias("a"), "b"))
+    return (edges.select("left").distinct()
+                 .join(groups.withColumnRenamed("node", "left"), "left", "left")
+                 .select("left", F.coalesce("component", "left").alias("component")))

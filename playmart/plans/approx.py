@@ -1,6 +1,6 @@
 """Approximate and sampled answers that trade exactness for memory at scale.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and quantiles
+Distinct counts use HyperLogLog sketches and quantiles
 use Spark's bounded-error percentile sketch; both merge partial sketches per task, so
 memory per group stays fixed however many rows it has.
 """
@@ -11,25 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import from_epoch_millis
+from playmart.session import stored
 
-APPROX_DAILY_ACTIVE_USERS_RSD = 0.01
-APPROX_LISTENERS_RSD = 0.02
+# 2^12 registers: exact for small sets, a standard error of 1.6% beyond.
+SKETCH_BITS = 12
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_active_users(listen_log: DataFrame) -> DataFrame:
-    """Estimated distinct signed-in users per UTC day (about 1% relative error)."""
+    """Estimated distinct signed-in users per UTC day."""
     return (listen_log.select(F.to_date(from_epoch_millis("ts")).alias("activity_date"),
                               "user_id")
                       .groupBy("activity_date")
-                      .agg(F.approx_count_distinct("user_id", APPROX_DAILY_ACTIVE_USERS_RSD)
+                      .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
                             .cast("double").alias("est_users")))
 
 
 def approx_listeners_per_artist(songplays: DataFrame) -> DataFrame:
-    """Estimated distinct listeners per artist of the fact (about 2% relative error)."""
+    """Estimated distinct listeners per artist of the fact."""
     return (songplays.where(F.col("artist_id").isNotNull()).groupBy("artist_id")
-                     .agg(F.approx_count_distinct("user_id", APPROX_LISTENERS_RSD)
+                     .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
                            .cast("double").alias("est_listeners")))
 
 
@@ -50,10 +51,10 @@ def heavy_hitter_songs(songplays: DataFrame, share: float = 0.01) -> DataFrame:
 
     One pass over the fact: per-song counts are combined inside each task before the
     shuffle, so a hit song costs one counter per task. The counts (one row per song,
-    not per play) are checkpointed and the total is summed from them, so the fact is
+    not per play) are stored and the total is summed from them, so the fact is
     read once.
     """
-    counts = songplays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    counts = stored(songplays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")), "song-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     return (counts.where(F.col("n") >= F.lit(share * total))
                   .select("song_id", F.col("n").cast("double").alias("est_plays")))

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions import is_play, iso_week, weekday_sunday0
-from playmart.operators.joins import DEFAULT_BROADCAST_CAP, broadcast_if_small
 from playmart.operators.keys import not_in
 
 FACT_COLUMNS = list(schemas.SONGPLAY_DATA_COLUMNS)
@@ -45,21 +44,16 @@ def song_lookup(catalog: DataFrame) -> DataFrame:
                    .where(F.col("artist_name").isNotNull() & F.col("title").isNotNull()))
 
 
-def matched_plays(events: DataFrame, catalog: DataFrame,
-                  broadcast_cap: int | None = DEFAULT_BROADCAST_CAP) -> DataFrame:
+def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (play, song record) pair with artist_name = artist and title = song.
 
-    Equality is exact (case and spaces count) and NULL matches nothing. The song
-    lookup is measured exactly and broadcast when it is at most ``broadcast_cap``
-    bytes, so the plays are never shuffled for the join and a hit song costs nothing
-    extra. Above the cap (or with ``broadcast_cap=None``) Spark plans a shuffle join
-    and adaptive execution splits the partitions of hit songs.
+    Equality is exact (case and spaces count) and NULL matches nothing. Spark chooses between
+    a broadcast and a shuffle join by its own size limits; in a shuffle join adaptive
+    execution splits the partitions of hit songs.
     """
     plays = play_events(events).select(
         "ts", "user_id", "level", "session_id", "user_agent", "location", "artist", "song")
     songs = song_lookup(catalog)
-    if broadcast_cap is not None:
-        songs, _ = broadcast_if_small(songs, broadcast_cap)
     return plays.join(songs, (plays["artist"] == songs["artist_name"])
                       & (plays["song"] == songs["title"]), "inner")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,10 @@ EXTRA_TABLES = {spec.name: spec for spec in (LEDGER, LOAD_ERRORS, QUARANTINE, LO
                                              LEVEL_HISTORY)}
 
 
+# Where tables went since the warehouse was made, in order.
+MOVES = "number int, table string, place string"
+
+
 class NotNullViolation(RuntimeError):
     """A write stopped because a required column held NULL."""
 
@@ -87,6 +92,28 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or fresh_name("playmart")
         self._generation = "g0"
+        self._moved: dict[str, str] = {}
+        self._moves = 0
+        try:
+            moves = spark.read.schema(MOVES).parquet(f"{self.root}/_locations").collect()
+        except AnalysisException:
+            moves = []
+        for move in sorted(moves, key=lambda m: m.number):
+            self._apply(move.table, move.place)
+
+    def _apply(self, table: str, place: str) -> None:
+        """``table`` now lives at ``place``; "*" starts a new folder for all tables."""
+        self._moves += 1
+        if table == "*":
+            self._generation, self._moved = place, {}
+        else:
+            self._moved[table] = place
+
+    def _record(self, table: str, place: str) -> None:
+        """Note a move under the root, so that a new session opens the current rows."""
+        self._apply(table, place)
+        (self.spark.createDataFrame([(self._moves, table, place)], MOVES).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/_locations"))
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -103,7 +130,7 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def location(self, name: str) -> str:
-        return f"{self.root}/{self._generation}/{name}"
+        return self._moved.get(name) or f"{self.root}/{self._generation}/{name}"
 
     def create_table(self, spec: TableSpec, location: str | None = None) -> None:
         layout = ""
@@ -126,21 +153,23 @@ class Warehouse:
     def drop_tables(self) -> None:
         """Drop the tables from the catalog, the fact before the dimensions it references.
 
-        Their files stay where they are; ``reset`` moves the warehouse to new folders.
+        Their files stay where they are, and tables created later start in new folders.
         """
         for spec in list(reversed(schemas.ALL_TABLES)) + list(EXTRA_TABLES.values()):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
+        self._record("*", f"g{uuid.uuid4().hex[:12]}")
 
     def reset(self) -> None:
-        """Leave empty tables: drop them and recreate them in a new generation folder."""
+        """Leave empty tables: drop them and recreate them in new folders."""
         self.drop_tables()
-        self._generation = f"g{uuid.uuid4().hex[:12]}"
         self.create_tables()
 
     def list_tables(self) -> DataFrame:
-        """Names of the warehouse's tables (temporary views excluded)."""
+        """Names of the staging and star tables that exist; views and helper tables are left out."""
+        names = [spec.name for spec in schemas.ALL_TABLES]
         return (self.spark.sql(f"SHOW TABLES IN `{self.database}`")
-                    .where(~F.col("isTemporary")).select(F.col("tableName").alias("tablename")))
+                    .where(~F.col("isTemporary") & F.col("tableName").isin(names))
+                    .select(F.col("tableName").alias("tablename")))
 
     def table(self, name: str) -> DataFrame:
         """The stored table, re-listed first: streaming writes commit from a cloned
@@ -197,6 +226,7 @@ class Warehouse:
         else:
             writer.save(target)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{target}'")
+        self._record(name, target)
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def count_rows(self, names: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, normalized
+from table_checks import assert_same_rows, duck, normalized
 from playmart.jobs import activity as jobs
 from playmart.plans import activity as plans
 from playmart.sources.tables import read_source

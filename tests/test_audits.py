@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from playmart.jobs import audits as jobs
 from playmart.plans import audits as plans
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from playmart import pipeline
 from playmart.jobs import loads as jobs
 from playmart.plans.star import songplay_rows
@@ -127,7 +127,7 @@ def test_not_in_follows_sql_null_rules(spark):
 
 
 def test_adhoc_sql_over_loaded_tables(spark, sf_small):
-    assert_same_rows(jobs.adhoc_sql(spark, sf_small), jobs.ADHOC_SQL_SQL, sf_small)
+    assert_same_rows(jobs.adhoc_sql(spark, sf_small), jobs.PLAYS_BY_LEVEL_AND_MONTH_SQL, sf_small)
     got = jobs.adhoc_sql(spark, sf_small, "SELECT count(*) FROM time").collect()[0][0]
     assert got > 0
 

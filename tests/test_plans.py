@@ -57,28 +57,33 @@ def test_catalog_lists_resets_and_reopens(spark, sf_small):
     reopened = Warehouse(spark, wh.root, database=wh.database + "_again")
     reopened.create_tables()
     assert reopened.table("songplays").count() == n
+    wh.replace("users", wh.table("users").limit(3))
+    again = Warehouse(spark, wh.root, database=wh.database + "_replaced")
+    again.create_tables()
+    assert again.table("users").count() == 3
+    wh.drop_tables()
+    wh.create_tables()
+    assert wh.table("songplays").count() == 0
     wh.reset()
+    emptied = Warehouse(spark, wh.root, database=wh.database + "_emptied")
+    emptied.create_tables()
+    assert emptied.table("songplays").count() == 0
     assert all(wh.table(t).count() == 0 for t in ("staging_events", "songplays", "users"))
 
 
-def test_song_lookup_broadcast_and_fallback_agree(spark, sf_small):
-    from conftest import normalized
-    from playmart.plans.star import matched_plays, songplay_rows
+def test_broadcast_and_shuffle_joins_give_the_same_fact(spark, sf_small):
+    from table_checks import normalized
+    from playmart.plans.star import songplay_rows
     from playmart.sources.tables import staged_events, staged_songs
 
-    events, songs = staged_events(spark, sf_small), staged_songs(spark, sf_small)
-    broadcast_plan = _plan(matched_plays(events, songs))
-    shuffle_plan = _plan(matched_plays(events, songs, broadcast_cap=0))
-    assert "BroadcastHashJoin" in broadcast_plan
-    assert "SortMergeJoin" in shuffle_plan or "ShuffledHashJoin" in shuffle_plan \
-        or "BroadcastHashJoin" in shuffle_plan
-    full = normalized(tuple(r) for r in songplay_rows(events, songs).collect())
-    assert full
-
-
-def test_measured_bytes_counts_utf8_payload(spark):
-    from playmart.operators.joins import measured_bytes
-
-    # Made-up rows: one two-byte character and a NULL.
-    df = spark.createDataFrame([("é", 1), (None, 2)], "s string, n long")
-    assert measured_bytes(df) == (16 + 2 + 8) + (16 + 0 + 8)
+    rows = {}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for size, join in (("512m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+        try:
+            fact = songplay_rows(staged_events(spark, sf_small), staged_songs(spark, sf_small))
+            assert join in _plan(fact)
+            rows[join] = normalized(tuple(r) for r in fact.collect())
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows["BroadcastHashJoin"] and rows["BroadcastHashJoin"] == rows["SortMergeJoin"]

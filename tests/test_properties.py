@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import normalized
+from table_checks import normalized
 from playmart.jobs import activity, loads, reports
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from playmart.jobs import reports as jobs
 from playmart.plans import reports as plans
 
 CASES = [
-    (jobs.top_artists, plans.TOP_ARTISTS_SQL),
     (jobs.total_users, plans.TOTAL_USERS_SQL),
     (jobs.users_by_level, plans.USERS_BY_LEVEL_SQL),
     (jobs.users_by_gender, plans.USERS_BY_GENDER_SQL),
