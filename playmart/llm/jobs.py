@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, chat, convnet, mixing, outliers, pseudonyms, simhash, topk
+from playmart.llm import (bpe, chat, convnet, mixing, outliers, passages, pseudonyms, simhash,
+                          suffixes, topk)
 
 PSEUDONYM_KEY = "spark.playmart.pseudonymKey"
 ACCEPTED = 0.3
@@ -90,3 +91,14 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = topk.whole_vectors(table(spark, source_dir, "embeddings"))
     found = topk.nearest(vectors.where("id % 20 = 0"), vectors, k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What repeated strings of 400 bytes take from each document, with a digest of what stays."""
+    cut = suffixes.without_repeats(table(spark, source_dir, "documents"), width=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with each other, edits included."""
+    return passages.shared_passages(table(spark, source_dir, "documents"))
