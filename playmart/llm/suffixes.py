@@ -132,81 +132,93 @@ class LoserTree:
             self.winner = best
 
 
-def _coded_run(items: list[tuple]) -> dict:
-    """One sorted run, front-coded. Items are (suffix, bytes before it, row, first, last)."""
-    items.sort(key=lambda x: x[0])
-    common = [0] + [shared(a[0], b[0]) for a, b in zip(items, items[1:])]
+def _coded_run(found: dict[tuple[bytes, bytes], list[tuple[int, int]]]) -> dict:
+    """One sorted run, front-coded: (suffix, bytes before it) -> all its (row, first window)."""
+    items = sorted(found.items())
+    common = [0] + [shared(a[0][0], b[0][0]) for a, b in zip(items, items[1:])]
     return {"common": np.array(common, "<i4").tobytes(),
-            "rests": [x[0][n:] for x, n in zip(items, common)],
-            "before": [x[1] for x in items],
-            "marks": np.array([x[2:] for x in items], "<i8").tobytes()}
+            "rests": [x[0][n:] for (x, _), n in zip(items, common)],
+            "before": [x[1] for x, _ in items],
+            "marks": [np.array(marks, "<i8").tobytes() for _, marks in items]}
 
 
 def _repeats(runs: pd.DataFrame, width: int) -> pd.DataFrame:
     """Merge the runs of one part and return its repeated stretches (row, start, stop)."""
-    marks = [np.frombuffer(m, "<i8").reshape(-1, 3) for m in runs.marks]
     tree = LoserTree([iter(list(zip(np.frombuffer(c, "<i4").tolist(), r)))
                       for c, r in zip(runs.common, runs.rests)])
     place, order, common = [0] * len(runs), [], []
     for run, n, suffix in tree:
         i = place[run]
         place[run] += 1
-        order.append((runs.before.iat[run][i], suffix, marks[run][i]))
+        order.append((runs.before.iat[run][i], suffix, runs.marks.iat[run][i]))
         common.append(n)
     near = np.array([*common, 0]) > width // 2
     near[0] = False
-    chosen = [x for x, keep in zip(order, near[:-1] | near[1:]) if keep]
+    many = np.array([len(m) > 16 for _, _, m in order], bool)  # two marks or more of 16 bytes
+    chosen = [x for x, keep in zip(order, near[:-1] | near[1:] | many) if keep]
     if not chosen:
         return pd.DataFrame({"row": [], "start": [], "stop": []}, dtype="int64")
-    mark = np.stack([m for _, _, m in chosen])
+    marks = [np.frombuffer(m, "<i8").reshape(-1, 2) for _, _, m in chosen]
+    copies = np.array([len(m) for m in marks])
     data = np.frombuffer(b"".join(part for b, s, _ in chosen for part in (b, s)), np.uint8)
     begin = np.cumsum([0, *(len(b) + len(s) for b, s, _ in chosen)])[:-1]
     powers = np.full(len(data), _BASE, np.uint64).cumprod()
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers)])
-    count = mark[:, 2] - mark[:, 1] + 1
+    count = np.array([len(b) + len(s) for b, s, _ in chosen]) - width + 1
     owner = np.repeat(np.arange(len(chosen)), count)
     step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     at = begin[owner] + step
     back = np.full(len(data), _BASE_BACK, np.uint64).cumprod()
     value = (sums[at + width] - sums[at]) * back[at]
-    _, same, times = np.unique(value, return_inverse=True, return_counts=True)
-    twice = np.flatnonzero(times[same] > 1)
-    start = mark[owner[twice], 1] + step[twice]
-    row = mark[owner[twice], 0]
-    new = np.concatenate([[True], (np.diff(row) != 0) | (np.diff(start) != 1)])[:len(row)]
-    last = np.concatenate([np.flatnonzero(new)[1:], [len(row)]])[:new.sum()] - 1
-    return pd.DataFrame({"row": row[new], "start": start[new], "stop": start[last] + width})
+    _, same = np.unique(value, return_inverse=True)
+    twice = np.flatnonzero(np.bincount(same, copies[owner])[same] > 1)
+    # Neighbouring repeated windows make one stretch, which every copy of the string has.
+    new = np.concatenate([[True], np.diff(twice) != 1])[:len(twice)] | (step[twice] == 0)
+    first = twice[new]
+    last = twice[np.concatenate([np.flatnonzero(new)[1:], [len(twice)]])[:len(first)] - 1]
+    found = [(marks[i], a, b + width) for i, a, b in
+             zip(owner[first].tolist(), step[first].tolist(), step[last].tolist())]
+    both = np.concatenate([m for m, _, _ in found] or [np.zeros((0, 2), np.int64)])
+    times = [len(m) for m, _, _ in found]
+    return pd.DataFrame({"row": both[:, 0],
+                         "start": both[:, 1] + np.repeat([a for _, a, _ in found], times).astype(np.int64),
+                         "stop": both[:, 1] + np.repeat([b for _, _, b in found], times).astype(np.int64)})
 
 
 def repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
     """(row, start, stop) of stretches of ``texts(row, text)`` made of repeated strings."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, text in zip(batch.row, batch.text):
+            keys, parts = [], []
+            for text in batch.text:
                 raw = _bytes(text)
-                place, first, last = anchors(raw, width)
-                keys = [xxhash.xxh64_intdigest(raw[i:i + width // 2 + 1]) for i in place.tolist()]
-                yield pd.DataFrame({"row": row, "key": np.array(keys, np.uint64).view(np.int64),
-                                    "place": place, "first": first, "last": last})
+                parts.append(anchors(raw, width))
+                keys += [xxhash.xxh64_intdigest(raw[i:i + width // 2 + 1]) for i in parts[-1][0].tolist()]
+            place, first, last = (np.concatenate(x) for x in zip(*parts))
+            yield pd.DataFrame({"row": np.repeat(batch.row, [len(p[0]) for p in parts]),
+                                "key": np.array(keys, np.uint64).view(np.int64),
+                                "place": place, "first": first, "last": last})
 
     found = stored(texts.mapInPandas(find, "row long, key long, place long, first long, last long"),
                    "anchors")
-    again = found.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
+    # Stored before the join, which adaptive execution can then split at frequent keys.
+    again = stored(found.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key"),
+                   "anchors")
     again = stored(found.join(again, "key"), "anchors")
     parts = max(1, -(-again.count() // PART_ANCHORS))
     asked = again.groupBy("row").agg(F.collect_list(F.struct("key", "place", "first", "last")).alias("anchors"))
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: dict[int, list[tuple]] = {}
+        waiting: dict[int, dict[tuple[bytes, bytes], list[tuple[int, int]]]] = {}
         size = 0
         for batch in batches:
             for row, text, wanted in zip(batch.row, batch.text, batch.anchors):
                 raw = _bytes(text)
                 for a in wanted:
-                    item = (raw[a["place"]:a["last"] + width], raw[a["first"]:a["place"]],
-                            row, a["first"], a["last"])
-                    waiting.setdefault(a["key"] % parts, []).append(item)
-                    size += a["last"] + width - a["first"]
+                    found = raw[a["place"]:a["last"] + width], raw[a["first"]:a["place"]]
+                    marks = waiting.setdefault(a["key"] % parts, {}).setdefault(found, [])
+                    size += 100 if marks else a["last"] + width - a["first"]
+                    marks.append((row, a["first"]))
                 if size >= RUN_BYTES:
                     yield pd.DataFrame([{"part": p, **_coded_run(x)} for p, x in waiting.items()])
                     waiting, size = {}, 0
@@ -214,7 +226,7 @@ def repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
             yield pd.DataFrame([{"part": p, **_coded_run(x)} for p, x in waiting.items()])
 
     runs = texts.join(asked, "row").mapInPandas(
-        sort, "part long, common binary, rests array<binary>, before array<binary>, marks binary")
+        sort, "part long, common binary, rests array<binary>, before array<binary>, marks array<binary>")
     return runs.groupBy("part").applyInPandas(lambda part: _repeats(part, width),
                                               "row long, start long, stop long")
 
