@@ -4,7 +4,7 @@ Every byte that lies in a string of ``width`` bytes which also starts somewhere
 Sorting the suffixes at all positions would multiply the corpus by ``width``, so only anchors
 take part: each window of ``width`` bytes names the position in its first half whose next bytes
 hash lowest. Equal windows name the same place, so repeats always meet at their anchors, one
-for about every hundred bytes. Anchors whose following bytes occur once are left out early.
+for about every hundred bytes. A bitmap of hashes that occur twice leaves most others out early.
 
 The rest is a merge sort. Tasks sort the suffixes at their anchors into runs and send them
 front-coded: each suffix as the length it shares with the one before and the bytes that follow.
@@ -28,6 +28,8 @@ from playmart.session import stored
 GRAM = 8
 RUN_BYTES = 1 << 23
 PART_ANCHORS = 20_000
+#: Bits that mark repeated keys, a power of two: 16 MB sent to every executor.
+MARKS = 1 << 27
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x5851F42D4C957F2D
@@ -185,47 +187,58 @@ def _repeats(runs: pd.DataFrame, width: int) -> pd.DataFrame:
                          "stop": both[:, 1] + np.repeat([b for _, _, b in found], times).astype(np.int64)})
 
 
+def _keys(raw: bytes, place: np.ndarray, width: int) -> list[int]:
+    """A hash of the bytes that follow each anchor in every window it stands for."""
+    return [xxhash.xxh64_intdigest(raw[i:i + width // 2 + 1]) for i in place.tolist()]
+
+
+def _marked(again: DataFrame) -> tuple[np.ndarray, int]:
+    """A bitmap of the repeated keys, and how many anchors have one. Its size is fixed: with very many
+    keys it lets more anchors through that do not repeat, which the merge then sorts out."""
+    word = F.shiftright(F.col("key").bitwiseAND(F.lit(MARKS - 1)), 6)
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+    rows = again.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.sum("n").alias("n")).toPandas()
+    bits = np.zeros(MARKS // 64, np.uint64)
+    bits[rows.word.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64).view(np.uint64)
+    return bits, int(rows.n.sum())
+
+
 def repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
     """(row, start, stop) of stretches of ``texts(row, text)`` made of repeated strings."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, parts = [], []
-            for text in batch.text:
-                raw = _bytes(text)
-                parts.append(anchors(raw, width))
-                keys += [xxhash.xxh64_intdigest(raw[i:i + width // 2 + 1]) for i in parts[-1][0].tolist()]
-            place, first, last = (np.concatenate(x) for x in zip(*parts))
-            yield pd.DataFrame({"row": np.repeat(batch.row, [len(p[0]) for p in parts]),
-                                "key": np.array(keys, np.uint64).view(np.int64),
-                                "place": place, "first": first, "last": last})
-
-    found = stored(texts.mapInPandas(find, "row long, key long, place long, first long, last long"),
-                   "anchors")
-    # Stored before the join, which adaptive execution can then split at frequent keys.
-    again = stored(found.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key"),
-                   "anchors")
-    again = stored(found.join(again, "key"), "anchors")
-    parts = max(1, -(-again.count() // PART_ANCHORS))
-    asked = again.groupBy("row").agg(F.collect_list(F.struct("key", "place", "first", "last")).alias("anchors"))
+            keys = [k for raw in map(_bytes, batch.text) for k in _keys(raw, anchors(raw, width)[0], width)]
+            yield pd.DataFrame({"key": np.array(keys, np.uint64).view(np.int64)})
+
+    again = (texts.select("text").mapInPandas(find, "key long").groupBy("key")
+                  .agg(F.count("*").alias("n")).where("n > 1"))
+    bits, repeated = _marked(stored(again, "anchors"))
+    bits = texts.sparkSession.sparkContext.broadcast(bits)
+    parts = max(1, -(-repeated // PART_ANCHORS))
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: dict[int, dict[tuple[bytes, bytes], list[tuple[int, int]]]] = {}
         size = 0
         for batch in batches:
-            for row, text, wanted in zip(batch.row, batch.text, batch.anchors):
+            for row, text in zip(batch.row, batch.text):
                 raw = _bytes(text)
-                for a in wanted:
-                    found = raw[a["place"]:a["last"] + width], raw[a["first"]:a["place"]]
-                    marks = waiting.setdefault(a["key"] % parts, {}).setdefault(found, [])
-                    size += 100 if marks else a["last"] + width - a["first"]
-                    marks.append((row, a["first"]))
+                place, first, last = anchors(raw, width)
+                key = np.array(_keys(raw, place, width), np.uint64)
+                slot = key & np.uint64(MARKS - 1)
+                wanted = np.flatnonzero(bits.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                for part, p, i, j in zip((key[wanted] % np.uint64(parts)).tolist(), place[wanted].tolist(),
+                                         first[wanted].tolist(), last[wanted].tolist()):
+                    found = raw[p:j + width], raw[i:p]
+                    marks = waiting.setdefault(part, {}).setdefault(found, [])
+                    size += 100 if marks else j + width - i
+                    marks.append((row, i))
                 if size >= RUN_BYTES:
                     yield pd.DataFrame([{"part": p, **_coded_run(x)} for p, x in waiting.items()])
                     waiting, size = {}, 0
         if waiting:
             yield pd.DataFrame([{"part": p, **_coded_run(x)} for p, x in waiting.items()])
 
-    runs = texts.join(asked, "row").mapInPandas(
+    runs = texts.mapInPandas(
         sort, "part long, common binary, rests array<binary>, before array<binary>, marks array<binary>")
     return runs.groupBy("part").applyInPandas(lambda part: _repeats(part, width),
                                               "row long, start long, stop long")
