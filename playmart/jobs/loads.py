@@ -241,3 +241,10 @@ def adhoc_sql(spark: SparkSession, source_dir: str,
     wh = Warehouse.fresh(spark)
     pipeline.run(wh, *_sources(spark, source_dir))
     return wh.sql(text)
+
+
+def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warehouse's tables after one full load, to check that all of them exist."""
+    wh = Warehouse.fresh(spark)
+    pipeline.run(wh, *_sources(spark, source_dir))
+    return wh.list_tables()

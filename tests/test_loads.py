@@ -160,3 +160,8 @@ def test_scoped_idempotent_append_matches_the_full_check(spark, sf_small):
     cols = [c for c in fact.columns if c != "songplay_id"]
     assert fact.count() == fact.select(*cols).distinct().count()
     assert fact.count() == songplay_rows(events, songs).count()
+
+
+def test_list_tables_names_the_seven_tables(spark, sf_small):
+    assert {r.tablename for r in jobs.list_tables(spark, sf_small).collect()} == {
+        "staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"}
