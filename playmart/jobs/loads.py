@@ -186,8 +186,8 @@ def upsert_users_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_level_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the log into a stored level history (empty at first) and return it."""
     wh = Warehouse.fresh(spark)
-    merged = pipeline.merge_level_history(wh.table("user_level_history"),
-                                          read_source(spark, source_dir, "listen_log"))
+    log = read_source(spark, source_dir, "listen_log")
+    merged = pipeline.merge_level_history(wh.table("user_level_history"), log, log)
     wh.replace("user_level_history", merged)
     return wh.table("user_level_history")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.operators.keys import anti_join_rows, assign_ids, next_id
-from playmart.plans.activity import latest_user_rows, level_periods
+from playmart.plans.activity import latest_user_rows, user_level_history
 from playmart.plans.star import (FACT_COLUMNS, new_artist_rows, new_song_rows, new_user_rows,
                                  songplay_rows, time_rows)
 from playmart.warehouse import NotNullViolation, Warehouse
@@ -178,27 +178,16 @@ def merge_users_latest(events: DataFrame, stored: DataFrame) -> DataFrame:
     return latest.unionByName(kept)
 
 
-def level_change_events(events: DataFrame) -> DataFrame:
-    return events.where(F.col("user_id").isNotNull()).select(
-        "user_id", "ts", "session_id", "item_in_session", "level")
+def merge_level_history(stored: DataFrame, log: DataFrame, arrived: DataFrame) -> DataFrame:
+    """History after the events in ``arrived``, which ``log`` holds with all earlier ones.
 
-
-def merge_level_history(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """History after adding ``events`` to the stored periods.
-
-    Each stored period contributes its opening event; together with the new events the
-    change points are recomputed, so a level change closes the open period and
-    reprocessing the same events changes nothing.
+    Users with new events get their periods from all their events, since a late event can
+    split a closed period; a level change closes the open one. Other users keep their stored
+    periods. The order of deliveries does not matter, and repeating one changes nothing.
     """
-    from playmart.plans.activity import level_change_points
-
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    opened = stored.select(
-        "user_id", F.timestamp_diff("MILLISECOND", epoch, F.col("valid_from")).alias("ts"),
-        F.lit(None).cast("bigint").alias("session_id"),
-        F.lit(None).cast("int").alias("item_in_session"), "level")
-    combined = level_change_events(events).unionByName(opened)
-    return level_periods(level_change_points(combined))
+    touched = arrived.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    renewed = user_level_history(log.join(touched, "user_id", "left_semi"))
+    return stored.join(touched, "user_id", "left_anti").unionByName(renewed)
 
 
 def export_by_date(fact: DataFrame, path: str) -> None:

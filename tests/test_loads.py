@@ -8,6 +8,7 @@ import pytest
 from table_checks import assert_same_rows
 from playmart import pipeline
 from playmart.jobs import loads as jobs
+from playmart.plans.activity import user_level_history
 from playmart.plans.star import songplay_rows
 from playmart.sources.tables import read_source, staged_events, staged_songs
 from playmart.warehouse import NotNullViolation, Warehouse
@@ -91,15 +92,24 @@ def test_insert_only_users_rerun_adds_nothing(spark, sf_small):
     assert wh.table("users").count() == n
 
 
-def test_level_history_merge_is_idempotent(spark, sf_small):
+def test_level_history_merges_late_and_repeated_deliveries(spark):
+    # Made-up events: user 1's paid event arrives late, between two free ones, and user 2 has
+    # two sessions at one millisecond.
+    rows = [(1, 1000, 1, 0, "free"), (1, 9000, 1, 1, "free"), (1, 5000, 1, 2, "paid"),
+            (2, 3000, 7, 0, "free"), (2, 3000, 8, 0, "paid"), (3, 1, 1, 0, "free"),
+            (None, 2, 5, 0, "free")]
+    schema = "user_id long, ts long, session_id long, item_in_session int, level string"
+    log = spark.createDataFrame(rows, schema)
+    want = sorted(map(tuple, user_level_history(log).collect()), key=repr)
+    assert [r[1] for r in sorted(want, key=lambda r: r[2]) if r[0] == 1] == ["free", "paid", "free"]
     wh = Warehouse.fresh(spark)
-    log = read_source(spark, sf_small, "listen_log")
-    wh.replace("user_level_history", pipeline.merge_level_history(
-        wh.table("user_level_history"), log))
-    once = sorted(map(tuple, wh.table("user_level_history").collect()), key=repr)
-    wh.replace("user_level_history", pipeline.merge_level_history(
-        wh.table("user_level_history"), log))
-    assert sorted(map(tuple, wh.table("user_level_history").collect()), key=repr) == once
+    seen = []
+    for part in (rows[:2] + rows[4:5], rows[2:4], rows[5:], rows[2:4]):
+        seen += part
+        wh.replace("user_level_history", pipeline.merge_level_history(
+            wh.table("user_level_history"), spark.createDataFrame(seen, schema),
+            spark.createDataFrame(part, schema)))
+    assert sorted(map(tuple, wh.table("user_level_history").collect()), key=repr) == want
 
 
 def test_upsert_rerun_changes_nothing(spark, sf_small):
