@@ -50,9 +50,9 @@ class Network:
     def parts(self) -> list[np.ndarray]:
         return [self.filters, self.bias, self.inner, self.inner_bias, self.outer, self.outer_bias]
 
-    def pooled(self, data: np.ndarray) -> np.ndarray:
-        """Strongest response of each filter in each BLOCK of ``data``, which ends in WIDTH
-        bytes of padding."""
+    def pooled(self, data: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Strongest response of each filter in each BLOCK of ``data``. Texts stop before the
+        blocks ``stops`` and, like all of ``data``, end in WIDTH bytes of padding."""
         windows = (len(data) - WIDTH) // STRIDE
         per_block = BLOCK // STRIDE
         out = np.empty((windows // per_block, FILTERS), np.float32)
@@ -65,6 +65,11 @@ class Network:
                 np.take(self.filters[k], at, axis=0, out=one[:n] if k else total[:n], mode="clip")
                 if k:
                     total[:n] += one[:n]
+            # Windows that reach into the next text count as the padding before them.
+            low, high = np.searchsorted(stops * per_block, [i, i + n], side="right")
+            stop = stops[low:high] * per_block - i
+            for k in range(1, WIDTH // STRIDE):
+                total[stop - k] = total[stop - WIDTH // STRIDE]
             block = slice(i // per_block, (i + n) // per_block)
             total[:n].reshape(-1, per_block, FILTERS).max(axis=1, out=out[block])
         return out
@@ -80,7 +85,7 @@ class Network:
         blocks = np.array([-(-(len(r) + WIDTH) // BLOCK) for r in raw])
         starts = np.concatenate([[0], np.cumsum(blocks)])
         data = b"".join(r.ljust(n * BLOCK, b"\0") for r, n in zip(raw, blocks.tolist()))
-        pooled = self.pooled(np.frombuffer(data + bytes(WIDTH), np.uint8))
+        pooled = self.pooled(np.frombuffer(data + bytes(WIDTH), np.uint8), starts[1:])
         # A chunk is two neighbouring blocks of a text; a text of one block is one chunk.
         paired = np.maximum(pooled, np.concatenate([pooled[1:], pooled[-1:]]))
         last = starts[1:] - 1
