@@ -23,13 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm import marks
 from playmart.session import stored
 
 GRAM = 8
 RUN_BYTES = 1 << 23
 PART_ANCHORS = 20_000
-#: Bits that mark repeated keys, a power of two: 16 MB sent to every executor.
-MARKS = 1 << 27
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x5851F42D4C957F2D
@@ -141,7 +140,7 @@ def _coded_run(found: dict[tuple[bytes, bytes], list[tuple[int, int]]]) -> dict:
     return {"common": np.array(common, "<i4").tobytes(),
             "rests": [x[0][n:] for (x, _), n in zip(items, common)],
             "before": [x[1] for x, _ in items],
-            "marks": [np.array(marks, "<i8").tobytes() for _, marks in items]}
+            "marks": [np.array(places, "<i8").tobytes() for _, places in items]}
 
 
 def _repeats(runs: pd.DataFrame, width: int) -> pd.DataFrame:
@@ -160,8 +159,8 @@ def _repeats(runs: pd.DataFrame, width: int) -> pd.DataFrame:
     chosen = [x for x, keep in zip(order, near[:-1] | near[1:] | many) if keep]
     if not chosen:
         return pd.DataFrame({"row": [], "start": [], "stop": []}, dtype="int64")
-    marks = [np.frombuffer(m, "<i8").reshape(-1, 2) for _, _, m in chosen]
-    copies = np.array([len(m) for m in marks])
+    places = [np.frombuffer(m, "<i8").reshape(-1, 2) for _, _, m in chosen]
+    copies = np.array([len(m) for m in places])
     data = np.frombuffer(b"".join(part for b, s, _ in chosen for part in (b, s)), np.uint8)
     begin = np.cumsum([0, *(len(b) + len(s) for b, s, _ in chosen)])[:-1]
     powers = np.full(len(data), _BASE, np.uint64).cumprod()
@@ -178,7 +177,7 @@ def _repeats(runs: pd.DataFrame, width: int) -> pd.DataFrame:
     new = np.concatenate([[True], np.diff(twice) != 1])[:len(twice)] | (step[twice] == 0)
     first = twice[new]
     last = twice[np.concatenate([np.flatnonzero(new)[1:], [len(twice)]])[:len(first)] - 1]
-    found = [(marks[i], a, b + width) for i, a, b in
+    found = [(places[i], a, b + width) for i, a, b in
              zip(owner[first].tolist(), step[first].tolist(), step[last].tolist())]
     both = np.concatenate([m for m, _, _ in found] or [np.zeros((0, 2), np.int64)])
     times = [len(m) for m, _, _ in found]
@@ -192,17 +191,6 @@ def _keys(raw: bytes, place: np.ndarray, width: int) -> list[int]:
     return [xxhash.xxh64_intdigest(raw[i:i + width // 2 + 1]) for i in place.tolist()]
 
 
-def _marked(again: DataFrame) -> tuple[np.ndarray, int]:
-    """A bitmap of the repeated keys, and how many anchors have one. Its size is fixed: with very many
-    keys it lets more anchors through that do not repeat, which the merge then sorts out."""
-    word = F.shiftright(F.col("key").bitwiseAND(F.lit(MARKS - 1)), 6)
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    rows = again.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.sum("n").alias("n")).toPandas()
-    bits = np.zeros(MARKS // 64, np.uint64)
-    bits[rows.word.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64).view(np.uint64)
-    return bits, int(rows.n.sum())
-
-
 def repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
     """(row, start, stop) of stretches of ``texts(row, text)`` made of repeated strings."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,9 +198,7 @@ def repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
             keys = [k for raw in map(_bytes, batch.text) for k in _keys(raw, anchors(raw, width)[0], width)]
             yield pd.DataFrame({"key": np.array(keys, np.uint64).view(np.int64)})
 
-    again = (texts.select("text").mapInPandas(find, "key long").groupBy("key")
-                  .agg(F.count("*").alias("n")).where("n > 1"))
-    bits, repeated = _marked(stored(again, "anchors"))
+    bits, repeated = marks.repeated(texts.select("text").mapInPandas(find, "key long"))
     bits = texts.sparkSession.sparkContext.broadcast(bits)
     parts = max(1, -(-repeated // PART_ANCHORS))
 
@@ -224,14 +210,13 @@ def repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
                 raw = _bytes(text)
                 place, first, last = anchors(raw, width)
                 key = np.array(_keys(raw, place, width), np.uint64)
-                slot = key & np.uint64(MARKS - 1)
-                wanted = np.flatnonzero(bits.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                wanted = np.flatnonzero(marks.marked(bits.value, key))
                 for part, p, i, j in zip((key[wanted] % np.uint64(parts)).tolist(), place[wanted].tolist(),
                                          first[wanted].tolist(), last[wanted].tolist()):
                     found = raw[p:j + width], raw[i:p]
-                    marks = waiting.setdefault(part, {}).setdefault(found, [])
-                    size += 100 if marks else j + width - i
-                    marks.append((row, i))
+                    places = waiting.setdefault(part, {}).setdefault(found, [])
+                    size += 100 if places else j + width - i
+                    places.append((row, i))
                 if size >= RUN_BYTES:
                     yield pd.DataFrame([{"part": p, **_coded_run(x)} for p, x in waiting.items()])
                     waiting, size = {}, 0
