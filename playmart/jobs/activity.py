@@ -63,3 +63,8 @@ def sessionize_by_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five rows of the activity log, as stored."""
     return activity.preview(_log(spark, source_dir), 5)
+
+
+def simultaneous_streams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that play in several sessions at once, as shared subscriptions do."""
+    return activity.simultaneous_streams(_log(spark, source_dir))

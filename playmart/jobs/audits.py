@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.jobs.reports import star_from_sources
+from playmart.operators.keys import row_differences
 from playmart.plans import audits
+from playmart.plans.star import user_rows
 from playmart.sources.tables import read_source, staged_events, staged_songs
 
 
@@ -117,3 +119,19 @@ def play_match_rate_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def normalized_play_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.normalized_matches(staged_events(spark, source_dir),
                                      staged_songs(spark, source_dir))
+
+
+COMPARE_USER_LOADS_SQL = """
+WITH fresh AS (
+  SELECT user_id, first_name, last_name, gender, level FROM listen_log WHERE page LIKE '%NextSong%'
+),
+old AS (SELECT user_id, first_name, last_name, gender, level FROM prior_users)
+SELECT 'new' AS side, * FROM (SELECT * FROM fresh EXCEPT SELECT * FROM old)
+UNION ALL SELECT 'stored', * FROM (SELECT * FROM old EXCEPT SELECT * FROM fresh)
+"""
+
+
+def compare_user_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows by which a new user dimension and the one of an earlier load differ."""
+    return row_differences(user_rows(staged_events(spark, source_dir)),
+                           read_source(spark, source_dir, "prior_users"), ("new", "stored"))

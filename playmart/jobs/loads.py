@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart import pipeline, schemas
-from playmart.session import fresh_dir
+from playmart.session import fresh_dir, stored
 from playmart.sources.tables import read_source, staged_events, staged_songs
 from playmart.warehouse import Warehouse
 from playmart.plans.reports import FACT_SQL
 from playmart.plans.activity import USER_LEVEL_HISTORY_SQL
+from playmart.plans.star import songplay_rows
 
 # DuckDB statements stating what the stored tables hold after each job.
 RUN_FULL_LOAD_SQL = FACT_SQL + """
@@ -248,3 +249,52 @@ def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark)
     pipeline.run(wh, *_sources(spark, source_dir))
     return wh.list_tables()
+
+
+FULL_REFRESH_SQL = f"""
+WITH once AS ({RUN_FULL_LOAD_SQL})
+SELECT 'loaded' AS stage, table_name, row_count FROM once
+UNION ALL SELECT 'recreated', table_name, 0 FROM once
+UNION ALL SELECT 'reloaded', table_name, row_count FROM once
+"""
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, drop and recreate the tables, and load again; every table's rows after each stage."""
+    wh = Warehouse.fresh(spark)
+
+    def load() -> None:
+        report = pipeline.run(wh, *_sources(spark, source_dir))
+        if report.stopped_at:
+            raise RuntimeError(f"the load stopped at {report.stopped_at}: {report.error}")
+
+    counts = []
+    for stage, step in (("loaded", load), ("recreated", wh.reset), ("reloaded", load)):
+        step()
+        counts.append(stored(wh.count_rows(schemas.LOAD_ORDER), "row-counts")
+                      .select(F.lit(stage).alias("stage"), "table_name", "row_count"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+REFRESH_PLAY_DAYS_SQL = """
+WITH f AS (
+  SELECT make_timestamp(p.ts * 1000) AS start_time, bool_or(p.source_file IN (
+           SELECT source_file FROM load_ledger WHERE status = 'loaded')) AS old
+  FROM listen_log p JOIN song_records s ON s.artist_name = p.artist AND s.title = p.song
+  WHERE p.page LIKE '%NextSong%'
+  GROUP BY p.ts, p.user_id, p.level, s.song_id, s.artist_id, p.session_id, s.artist_location, p.user_agent
+)
+SELECT CAST(start_time AS DATE) AS play_date, count(*) FILTER (old) AS rows_before, count(*) AS rows_after
+FROM f GROUP BY 1 HAVING NOT bool_and(old)
+"""
+
+
+def refresh_play_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete a fact kept in daily folders after a log load that stopped; the days it rewrites."""
+    wh = Warehouse.fresh(spark)
+    wh.append("load_ledger", read_source(spark, source_dir, "load_ledger"))
+    log, catalog = _sources(spark, source_dir)
+    done = wh.table("load_ledger").where("status = 'loaded'").select("source_file").distinct()
+    path = fresh_dir(spark, "songplays-by-date")
+    pipeline.export_by_date(songplay_rows(log.join(done, "source_file", "left_semi"), catalog), path)
+    return pipeline.refresh_play_days(wh, path, log, catalog)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import reports
+from playmart.plans import star as star_plans
 from playmart.plans.star import Star, songplay_rows, time_rows
 from playmart.sources.tables import staged_events, staged_songs
 
@@ -77,3 +78,8 @@ def dashboard_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline totals of one load: plays, users, songs, artists, first and last play."""
     star = star_from_sources(spark, source_dir)
     return reports.dashboard_summary(star.songplays, star.users, star.songs, star.artists)
+
+
+def wide_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star schema as one flat table for analysts, one row per song play."""
+    return star_plans.wide_songplays(star_from_sources(spark, source_dir))

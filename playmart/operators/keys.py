@@ -89,3 +89,15 @@ def anti_join_rows(df: DataFrame, existing: DataFrame, cols: Sequence[str]) -> D
     """Rows of ``df`` with no row in ``existing`` equal on ``cols``, NULL equal to NULL."""
     right = existing.select(*cols).distinct()
     return df.join(right, null_safe_match(df, right, cols), "left_anti")
+
+
+def row_differences(left: DataFrame, right: DataFrame, names: tuple[str, str],
+                    side: str = "side") -> DataFrame:
+    """Distinct rows that only one of two tables with the same columns holds.
+
+    ``side`` says which: one of ``names``. NULL equals NULL. Both tables go through one
+    aggregation, so rows that both hold cost no join.
+    """
+    both = left.withColumn(side, F.lit(names[0])).unionByName(right.withColumn(side, F.lit(names[1])))
+    return (both.groupBy(*left.columns).agg(F.min(side).alias("_low"), F.max(side).alias(side))
+                .where(F.col("_low") == F.col(side)).select(side, *left.columns))

@@ -98,3 +98,20 @@ def gap_sessions(events: DataFrame, user: str, ts_ms: str, gap_ms: int,
     return (d.withColumn("session_start_ms", F.coalesce("_gs_in", "_gs_carry"))
              .drop("_gs_b", "_gs_lag", "_gs_end", "_gs_prev_max", "_gs_start", "_gs_in",
                    "_gs_carry"))
+
+
+def running_total(df: DataFrame, group: Sequence[str], at: str, value: str, bucket: Column,
+                  total: str) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over a group's rows up to each one, in order of ``at``.
+
+    ``at`` differs between the rows of a group and ``bucket`` does not decrease with it. Each
+    bucket is summed by itself and starts from what the group's earlier buckets add up to.
+    """
+    keys = [*group, "_rt_b"]
+    d = df.withColumn("_rt_b", bucket)
+    earlier = Window.partitionBy(*group).orderBy("_rt_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (d.groupBy(*keys).agg(F.sum(value).alias("_rt_sum"))
+                .select(*keys, F.coalesce(F.sum("_rt_sum").over(earlier), F.lit(0)).alias("_rt_carry")))
+    upto = Window.partitionBy(*keys).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
+    return (d.withColumn(total, F.sum(value).over(upto)).join(carried, keys)
+             .withColumn(total, F.col(total) + F.col("_rt_carry")).drop("_rt_b", "_rt_carry"))

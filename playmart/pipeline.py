@@ -13,14 +13,19 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from playmart import schemas
+from playmart import schemas, session
 from playmart.operators.keys import anti_join_rows, assign_ids, next_id
 from playmart.plans.activity import latest_user_rows, user_level_history
 from playmart.plans.star import (FACT_COLUMNS, new_artist_rows, new_song_rows, new_user_rows,
                                  songplay_rows, time_rows)
 from playmart.warehouse import NotNullViolation, Warehouse
 
+# Columns of the fact as files per play date.
+FACT_BY_DATE = T.StructType([f for f in schemas.SONGPLAYS.schema.fields if f.name in FACT_COLUMNS]
+                            + [T.StructField("play_date", T.DateType())])
+
 
 @dataclass
 class LoadReport:
@@ -190,16 +195,73 @@ def merge_level_history(stored: DataFrame, log: DataFrame, arrived: DataFrame) -
     return stored.join(touched, "user_id", "left_anti").unionByName(renewed)
 
 
-def export_by_date(fact: DataFrame, path: str) -> None:
+def complete_rows(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` that have every value table ``name`` requires. Each other row is noted once in the
+    set_aside table, for every column it lacks."""
+    lacks = [F.when(F.col(c).isNull(), F.lit(c)) for c in wh.spec(name).required if c in rows.columns]
+    checked = session.stored(rows.withColumn("_lacks", F.array_compact(F.array(*lacks))), name)
+    aside = checked.where(F.size("_lacks") > 0).select(
+        F.lit(name).alias("table_name"), F.explode("_lacks").alias("column_name"),
+        F.to_json(F.struct(*rows.columns)).alias("row"))
+    wh.append("set_aside", anti_join_rows(aside, wh.table("set_aside"), aside.columns))
+    return checked.where(F.size("_lacks") == 0).drop("_lacks")
+
+
+def add_new_rows(wh: Warehouse) -> None:
+    """Bring the star tables up to date with all of staging, however often it is called.
+
+    Each table gains the rows it does not hold yet. Rows that lack a required value are set
+    aside and stop nothing.
+    """
+    events, catalog = wh.table("staging_events"), wh.table("staging_songs")
+    fact = wh.table("songplays")
+    plays = complete_rows(wh, "songplays",
+                          anti_join_rows(songplay_rows(events, catalog), fact, FACT_COLUMNS))
+    wh.append("songplays", assign_ids(plays, "songplay_id", next_id(fact, "songplay_id"),
+                                      order_by=FACT_COLUMNS), presorted=True)
+    for name, rows in (("users", new_user_rows(events, wh.table("users"))),
+                       ("songs", new_song_rows(catalog, wh.table("songs"))),
+                       ("artists", new_artist_rows(catalog, wh.table("artists"))),
+                       ("time", anti_join_rows(time_rows(wh.table("songplays")), wh.table("time"),
+                                               ["start_time"]))):
+        wh.append(name, complete_rows(wh, name, rows))
+
+
+def refresh_play_days(wh: Warehouse, path: str, log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the plays of log files not yet loaded to the fact that ``export_by_date`` wrote to ``path``.
+
+    Only days that gain a play are written again; the files of other days stay as they are.
+    The files are then recorded in the ledger, so a run stopped before that adds nothing twice.
+    Returns (play_date, rows_before, rows_after) of the days written.
+    """
+    pending = pending_log_rows(log, wh.table("load_ledger"))
+    old = log.sparkSession.read.schema(FACT_BY_DATE).option("basePath", path).parquet(path)
+    gained = session.stored(anti_join_rows(songplay_rows(pending, catalog), old, FACT_COLUMNS)
+                    .withColumn("play_date", F.to_date("start_time")), "gained-plays")
+    kept = old.join(gained.select("play_date").distinct(), "play_date", "left_semi")
+    days = session.stored(kept.withColumn("_new", F.lit(False)).unionByName(gained.withColumn("_new", F.lit(True))),
+                  "play-days")
+    export_by_date(days.drop("_new", "play_date"), path, replace_days=True)
+    wh.append("load_ledger", session.stored(pending.select("source_file").distinct().select(
+        "source_file", F.current_timestamp().alias("loaded_at"), F.lit("loaded").alias("status")), "ledger"))
+    return days.groupBy("play_date").agg(F.count_if(~F.col("_new")).alias("rows_before"),
+                                         F.count("*").alias("rows_after"))
+
+
+def export_by_date(fact: DataFrame, path: str, replace_days: bool = False) -> None:
     """Write fact rows as Parquet folders per play date, sorted by start time in each file.
 
+    With ``replace_days`` the days in ``fact`` take the place of those in ``path``, and other
+    days stay; otherwise ``path`` must be new.
+
     Range partitioning on (date, start time) splits a busy date over several tasks,
     each writing its own sorted file into that date's folder.
     """
     dated = fact.withColumn("play_date", F.to_date("start_time"))
     (dated.repartitionByRange("play_date", "start_time")
           .sortWithinPartitions("play_date", "start_time")
-          .write.mode("errorifexists").partitionBy("play_date").parquet(path))
+          .write.mode("overwrite" if replace_days else "errorifexists")
+          .option("partitionOverwriteMode", "dynamic").partitionBy("play_date").parquet(path))
 
 
 def staging_as_log(staged: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import from_epoch_millis, is_play, platform, week_monday
-from playmart.operators.sequences import gap_sessions, next_in_group, previous_in_group, time_bucket
+from playmart.operators.sequences import (HOUR_MS, gap_sessions, next_in_group, previous_in_group,
+                                         running_total, time_bucket)
 
 # ------------------------------------------------------------------ DuckDB statements
 
@@ -395,3 +396,46 @@ def latest_user_rows(listen_log: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows of a table for a look by eye (fewer when it holds fewer)."""
     return df.limit(n)
+
+
+SIMULTANEOUS_STREAMS_SQL = """
+WITH p AS (
+  SELECT DISTINCT user_id, session_id, ts, ts + 1000 * length AS stop FROM listen_log
+  WHERE page LIKE '%NextSong%' AND user_id IS NOT NULL AND isfinite(length) AND length > 0
+),
+c AS (
+  SELECT a.user_id, a.ts, count(DISTINCT b.session_id) AS n
+  FROM p a JOIN p b ON a.user_id = b.user_id AND b.ts <= a.ts AND a.ts < b.stop
+  GROUP BY a.user_id, a.ts
+),
+m AS (SELECT user_id, max(n) AS peak FROM c GROUP BY user_id HAVING max(n) >= 2)
+SELECT m.user_id, peak AS peak_sessions, make_timestamp(min(ts) * 1000) AS peak_start
+FROM m JOIN c ON c.user_id = m.user_id AND c.n = m.peak GROUP BY m.user_id, peak
+"""
+
+
+def simultaneous_streams(listen_log: DataFrame) -> DataFrame:
+    """Users who played in two sessions or more at one moment, with the most sessions at once
+    and when that first was so.
+
+    Plays open and close a session's playing state, and these changes open and close streams
+    of the user. Both are running totals over time, so no play is compared with another.
+    """
+    hour = F.col("at") - F.col("at") % HOUR_MS
+    begins, lasts = F.col("ts").cast("double"), F.col("length") * 1000
+    plays = listen_log.where(is_play("page") & F.col("user_id").isNotNull() & (F.col("length") > 0)
+                             & (F.col("length") < float("inf")))
+    edges = (plays.select("user_id", "session_id", F.explode(F.array(
+                        F.struct(begins.alias("at"), F.lit(1).alias("change")),
+                        F.struct((begins + lasts).alias("at"), F.lit(-1).alias("change")))).alias("e"))
+                  .groupBy("user_id", "session_id", "e.at").agg(F.sum("e.change").alias("change")))
+    playing = running_total(edges, ["user_id", "session_id"], "at", "change", hour, "running")
+    turns = (F.col("running") > 0).cast("int") - (F.col("running") > F.col("change")).cast("int")
+    switches = (playing.select("user_id", "at", turns.alias("change")).where("change <> 0")
+                       .groupBy("user_id", "at").agg(F.sum("change").alias("change")))
+    streams = running_total(switches, ["user_id"], "at", "change", hour, "sessions")
+    return (streams.groupBy("user_id")
+                   .agg(F.max(F.struct("sessions", (-F.col("at")).alias("before"))).alias("peak"))
+                   .where("peak.sessions >= 2")
+                   .select("user_id", F.col("peak.sessions").alias("peak_sessions"),
+                           from_epoch_millis((-F.col("peak.before")).cast("bigint")).alias("peak_start")))

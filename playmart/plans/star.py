@@ -150,3 +150,22 @@ class Star:
     @property
     def time(self) -> DataFrame:
         return time_rows(self.songplays)
+
+
+def wide_songplays(star: Star) -> DataFrame:
+    """Each fact row once, with its listener's, song's, artist's and calendar attributes.
+
+    Dimensions may hold several rows for a key; every play of that key shows the smallest.
+    """
+    def one_each(rows: DataFrame, key: str, **columns: str) -> DataFrame:
+        values = F.struct(*[F.col(source).alias(name) for name, source in columns.items()])
+        return rows.groupBy(key).agg(F.min(values).alias("_v")).select(key, "_v.*")
+
+    users = one_each(star.users, "user_id", first_name="first_name", last_name="last_name", gender="gender")
+    songs = one_each(star.songs, "song_id", title="title", duration="duration", song_year="year")
+    artists = one_each(star.artists, "artist_id", artist_name="name")
+    return (star.songplays.join(users, "user_id", "left").join(songs, "song_id", "left")
+                .join(artists, "artist_id", "left")
+                .select(*FACT_COLUMNS, "first_name", "last_name", "gender", "title", "duration", "song_year",
+                        "artist_name", F.hour("start_time").alias("hour"),
+                        weekday_sunday0("start_time").alias("weekday")))

@@ -42,6 +42,12 @@ QUARANTINE = TableSpec(
     required=("path", "reason"),
 )
 
+SET_ASIDE = TableSpec(
+    name="set_aside",
+    schema=schemas.struct(("table_name", schemas.S), ("column_name", schemas.S), ("row", schemas.S)),
+    required=("table_name", "column_name", "row"),
+)
+
 LOAD_AUDIT = TableSpec(
     name="load_audit",
     schema=schemas.struct(("table_name", schemas.S), ("run", schemas.I),
@@ -58,7 +64,7 @@ LEVEL_HISTORY = TableSpec(
     key=("user_id", "valid_from"),
 )
 
-EXTRA_TABLES = {spec.name: spec for spec in (LEDGER, LOAD_ERRORS, QUARANTINE, LOAD_AUDIT,
+EXTRA_TABLES = {spec.name: spec for spec in (LEDGER, LOAD_ERRORS, QUARANTINE, SET_ASIDE, LOAD_AUDIT,
                                              LEVEL_HISTORY)}
 
 
