@@ -6,8 +6,8 @@ it left off without repeating or skipping input:
 
 * row-level outputs (staging, deduplication, the fact) are appended exactly once, by
   the file sink's commit log or by idempotent ``foreachBatch`` writes;
-* aggregates that late rows may still change are kept in the state store without a
-  watermark and each micro-batch writes a complete snapshot into a new folder under
-  its batch id, so a replayed batch adds a newer attempt and removes nothing; readers
-  take the newest attempt of the newest batch.
+* counts that late rows may still change are kept in the state store without a watermark,
+  and each micro-batch writes the counts it changed; readers take the newest of each;
+* sessions, which late rows can join, are written as complete snapshots, each in a new
+  folder under its batch id; readers take the newest attempt of the newest batch.
 """
