@@ -21,10 +21,11 @@ def repeated(keys: DataFrame) -> tuple[np.ndarray, int]:
     again = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-keys")
     word = F.shiftright(F.col("key").bitwiseAND(F.lit(SIZE - 1)), 6)
     bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    rows = again.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.sum("n").alias("n")).toPandas()
+    rows = again.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.sum("n").alias("n")).toArrow()
     bits = np.zeros(SIZE // 64, np.uint64)
-    bits[rows.word.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64).view(np.uint64)
-    return bits, int(rows.n.sum())
+    words, found, n = (rows[name].to_numpy() for name in ("word", "bits", "n"))
+    bits[words] = found.view(np.uint64)
+    return bits, int(n.sum())
 
 
 def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
