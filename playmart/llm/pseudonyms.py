@@ -4,8 +4,9 @@ Card and account numbers, phone numbers, national ids, network addresses and dat
 by pattern, validated, and permuted within their own format by a keyed Feistel network: the
 digits change, the layout stays. A permutation never merges two values, and equal values get
 equal pseudonyms in every document, so records stay linkable without showing whom they are
-about. Card numbers that pass the Luhn check still pass it. E-mail addresses and long
-hexadecimal secrets, which have no such format to keep, become keyed digests.
+about. Card numbers must pass the Luhn check, before and after; other long numbers are no card
+numbers and stay. E-mail addresses and long hexadecimal secrets, which have no such format to
+keep, become keyed digests.
 
 Whoever knows the key can undo the numbers; keep it as secret as the original text.
 """
@@ -29,7 +30,9 @@ PHONE = (r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?
          r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"
          r"|(?<![0-9-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9-])")
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9])(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|[0-9]{13,19})(?![0-9])"
+#: Groups of four are taken as far as they go: a year or another number may stand before a card.
+GROUPS = r"[0-9]{4}(?:[ -][0-9]{4}){3,}"
+CARD = rf"(?<![0-9])(?:{GROUPS}|[0-9]{{13,19}})(?![0-9])"
 ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, NATIONAL_ID, CARD))
 
 
@@ -82,11 +85,10 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _card_digits(digits: Column, key: str) -> Column:
-    """Numbers passing the Luhn check are permuted among those that pass it, others among all."""
+    """Permute a number that passes the Luhn check among those of its length that pass it."""
     payload = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     check = F.pmod(-_luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10))
-    return F.when(_luhn_sum(digits) % 10 == 0, F.concat(payload, check.cast("string"))) \
-            .otherwise(permuted_digits(digits, key))
+    return F.concat(payload, check.cast("string"))
 
 
 def _laid_out(layout: Column, digits: Column) -> Column:
@@ -99,6 +101,32 @@ def _laid_out(layout: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(layout)), place), "")
 
 
+def _card(value: Column, key: str) -> Column:
+    """A card number's pseudonym; numbers that fail the Luhn check stay."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return F.when(_luhn_sum(digits) % 10 == 0, _laid_out(value, _card_digits(digits, key))).otherwise(value)
+
+
+def _grouped_cards(value: Column, key: str) -> Column:
+    """Groups of four digits with each four of them that make a card number replaced:
+    struct(text, n), n being the number of cards."""
+    def step(state: Column, i: Column) -> Column:
+        four = F.substring(value, 5 * i + 1, F.lit(19))
+        digits = F.regexp_replace(four, "[^0-9]", "")
+        card = (F.length(digits) == 16) & (_luhn_sum(digits) % 10 == 0)
+        after = F.substring(value, 5 * i + 20, F.lit(1))
+        text = (F.when(i < state["next"], "").when(card, F.concat(_card(four, key), after))
+                 .otherwise(F.substring(value, 5 * i + 1, F.lit(5))))
+        found = (i >= state["next"]) & card
+        return F.struct(F.coalesce(F.concat(state["text"], text), F.lit("")).alias("text"),
+                        F.coalesce(state["n"] + found.cast("int"), F.lit(0)).alias("n"),
+                        F.coalesce(F.when(found, i + 4).otherwise(state["next"]), F.lit(0)).alias("next"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"), F.lit(0).alias("next"))
+    groups = F.sequence(F.lit(0), F.floor(F.length(value) / 5).cast("int"))
+    return F.aggregate(groups, start, step, lambda s: F.struct(s["text"].alias("text"), s["n"].alias("n")))
+
+
 def _address(value: Column, key: str) -> Column:
     part = [F.split_part(value, F.lit("."), F.lit(i)).cast("long") for i in (1, 2, 3, 4)]
     size = F.lit(1 << 16).cast("long")
@@ -132,24 +160,31 @@ def pseudonym(value: Column, key: str) -> Column:
              .when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(value, "yyyy-MM-dd", key))
              .when(value.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), _date(value, "dd.MM.yyyy", key))
              .when(value.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _date(value, "MM/dd/yyyy", key))
-             .when((F.length(digits) >= 13) & ~value.contains("("),
-                   _laid_out(value, _card_digits(digits, key)))
+             .when(value.rlike(f"^{GROUPS}$"), _grouped_cards(value, key)["text"])
+             .when(value.rlike("^[0-9]{13,}$"), _card(value, key))
              .otherwise(_laid_out(value, permuted_digits(digits, key))))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text",
                  count_col: str = "n_replaced") -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced, and the number of values found.
+    """``docs`` with personal data in ``text_col`` replaced, and the number of values changed.
 
     The same value becomes the same pseudonym in every row and every run with this key. NULL
     stays NULL with a count of 0; texts without personal data stay as they are. Rows, their
     number and other columns are kept; a column already called ``count_col`` is replaced.
     """
+    def changed(value: Column) -> Column:
+        new = pseudonym(value, key)
+        return F.when(value.rlike(f"^{GROUPS}$"), _grouped_cards(value, key)).otherwise(
+            F.struct(new.alias("text"), F.lit(1).alias("n")))
+
     found = F.regexp_extract_all(F.col(text_col), F.lit(ANY), F.lit(0))
-    marked = docs.drop(count_col).withColumn("_found", found)
+    marked = docs.drop(count_col).withColumn("_found", found).withColumn("_new", F.transform("_found", changed))
     around = F.split(F.col(text_col), ANY, -1)
-    joined = F.zip_with(around, F.col("_found"), lambda before, value: F.concat(
-        before, F.when(value.isNull(), "").otherwise(pseudonym(value, key))))
+    joined = F.zip_with(around, F.col("_new"), lambda before, new: F.concat(
+        before, F.coalesce(new["text"], F.lit(""))))
     text = F.when(F.size("_found") > 0, F.array_join(joined, "")).otherwise(F.col(text_col))
-    count = F.coalesce(F.greatest(F.size("_found"), F.lit(0)), F.lit(0)).cast("long")
-    return marked.withColumns({text_col: text, count_col: count}).drop("_found")
+    count = F.aggregate(F.zip_with("_found", "_new", lambda value, new: F.when(
+        value == new["text"], 0).otherwise(new["n"])), F.lit(0), lambda a, b: F.coalesce(a + b, F.lit(0)))
+    return marked.withColumns({text_col: text, count_col: F.coalesce(count, F.lit(0)).cast("long")}).drop(
+        "_found", "_new")

@@ -67,11 +67,19 @@ def test_permutations_never_merge_values(spark):
 
 def test_other_text_stays(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "Version 2.0, 1999 to 2004; 3,000,000 rows", "", None,
-             "  \n", "a@b", "1.2.3.4.5", "2021-13-45", "word " * 50_000]
+             "  \n", "a@b", "1.2.3.4.5", "2021-13-45", "word " * 50_000,
+             "9807915762804490", "ISBN 9780306406158", "at 1700000000000 ms", "order 1234 5678 9012 3456"]
     rows = changed(spark, texts)
     for i, text in enumerate(texts):
         assert rows[i].text == text
-    assert rows[3].n_replaced == 0
+        assert rows[i].n_replaced == 0
+
+
+def test_cards_are_found_among_other_groups(spark):
+    rows = changed(spark, ["2024 4111 1111 1111 1111 5500-0000-0000-0004 1234", "4111 1111 1111 1111"])
+    year, one, two, rest = re.fullmatch(r"(\d{4}) ([\d ]{19}) ([\d-]{19}) (\d{4})", rows[0].text).groups()
+    assert (year, one, rest) == ("2024", rows[1].text, "1234") and luhn(one) and luhn(two)
+    assert two != "5500-0000-0000-0004" and rows[0].n_replaced == 2
 
 
 def test_runs_without_python(spark):
