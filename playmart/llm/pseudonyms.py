@@ -4,8 +4,8 @@ Card and account numbers, phone numbers, national ids, network addresses and dat
 by pattern, validated, and permuted within their own format by a keyed Feistel network: the
 digits change, the layout stays. A permutation never merges two values, and equal values get
 equal pseudonyms in every document, so records stay linkable without showing whom they are
-about. Card numbers must pass the Luhn check, before and after; other long numbers are no card
-numbers and stay. E-mail addresses and long hexadecimal secrets, which have no such format to
+about. Card numbers must pass the Luhn check and international account numbers (IBANs) theirs,
+before and after; other long numbers are neither and stay. E-mail addresses and long hexadecimal secrets, which have no such format to
 keep, become keyed digests.
 
 Whoever knows the key can undo the numbers; keep it as secret as the original text.
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 DAYS = 1 << 16
+#: More steps than the permutation of all days ever takes through days up to 12 in a row.
+WALK = 64
 
 EMAIL = (r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+")
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])"
@@ -32,8 +34,18 @@ PHONE = (r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 #: Groups of four are taken as far as they go: a year or another number may stand before a card.
 GROUPS = r"[0-9]{4}(?:[ -][0-9]{4}){3,}"
-CARD = rf"(?<![0-9])(?:{GROUPS}|[0-9]{{13,19}})(?![0-9])"
-ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, NATIONAL_ID, CARD))
+CARD = rf"(?<![0-9])(?:{GROUPS}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}}|[0-9]{{13,19}})(?![0-9])"
+#: Length of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+IBAN = (r"(?<![\p{L}\p{N}])(?=[A-Z]{2}[0-9]{2})(?:"
+        + "|".join(f"(?:{names})[0-9]{{2}}(?: ?[0-9A-Z]){{{n - 4}}}" for n, names in IBAN_LENGTHS.items())
+        + r")(?![\p{L}\p{N}])")
+ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, NATIONAL_ID, IBAN, CARD))
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -127,6 +139,28 @@ def _grouped_cards(value: Column, key: str) -> Column:
     return F.aggregate(groups, start, step, lambda s: F.struct(s["text"].alias("text"), s["n"].alias("n")))
 
 
+def _remainder(account: Column) -> Column:
+    """An IBAN's remainder by 97: country and check digits go last and letters count from 10."""
+    def add(total: Column, i: Column) -> Column:
+        sign = F.substring(moved, i, F.lit(1))
+        number = F.when(sign.between("0", "9"), sign.cast("int")).otherwise(F.ascii(sign) - 55)
+        return F.coalesce((total * F.when(number > 9, 100).otherwise(10) + number) % 97, F.lit(0))
+
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    return F.aggregate(F.sequence(F.lit(1), F.length(moved)), F.lit(0), add)
+
+
+def _account(value: Column, key: str) -> Column:
+    """An IBAN's pseudonym: its digits are permuted and the check digits follow them. Country and
+    letters, which name the bank, stay, and so do numbers that fail the check."""
+    own = F.substring(value, F.lit(5), F.length(value))
+    new = _laid_out(own, permuted_digits(F.regexp_replace(own, "[^0-9]", ""), key))
+    country = F.substring(value, 1, 2)
+    check = 98 - _remainder(F.replace(F.concat(country, F.lit("00"), new), F.lit(" "), F.lit("")))
+    return F.when(_remainder(F.replace(value, F.lit(" "), F.lit(""))) == 1,
+                  F.concat(country, F.lpad(check.cast("string"), 2, "0"), new)).otherwise(value)
+
+
 def _address(value: Column, key: str) -> Column:
     part = [F.split_part(value, F.lit("."), F.lit(i)).cast("long") for i in (1, 2, 3, 4)]
     size = F.lit(1 << 16).cast("long")
@@ -136,14 +170,40 @@ def _address(value: Column, key: str) -> Column:
     return F.concat_ws(".", *[o.cast("string") for o in octets])
 
 
-def _date(value: Column, pattern: str, key: str) -> Column:
-    """Days within DAYS of FIRST_DAY are permuted among themselves; anything else is no date
-    of a living person and stays."""
+def _day(value: Column, pattern: str) -> Column:
+    """Days from FIRST_DAY to a date, NULL if ``value`` is none within DAYS."""
     day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    return F.when(day.between(0, DAYS - 1), day)
+
+
+def _moved(day: Column, key: str) -> Column:
+    """Permute the days within DAYS of FIRST_DAY."""
     size = F.lit(256).cast("long")
     out = permuted(F.shiftright(day, 8), F.pmod(day, F.lit(256)), size, size, F.lit("date"), key)
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (out["a"] * 256 + out["b"]).cast("int"))
-    return F.when(day.between(0, DAYS - 1), F.date_format(moved, pattern)).otherwise(value)
+    return (out["a"] * 256 + out["b"]).cast("int")
+
+
+def _date(value: Column, pattern: str, key: str) -> Column:
+    """Days within DAYS of FIRST_DAY are permuted among themselves; anything else is no date
+    of a living person and stays."""
+    day = _day(value, pattern)
+    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), _moved(day, key))
+    return F.when(day.isNotNull(), F.date_format(moved, pattern)).otherwise(value)
+
+
+def _slashed_date(value: Column, key: str) -> Column:
+    """Dates are read month first, or day first where that is no date. The latter have days above
+    12 and are permuted on until they have one again, so that no two dates merge."""
+    def date(day: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), day)
+
+    def walk(day: Column, _: Column) -> Column:
+        return F.coalesce(F.when(F.dayofmonth(date(day)) > 12, day).otherwise(_moved(day, key)), F.lit(0))
+
+    day = _day(value, "dd/MM/yyyy")
+    last = F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), F.coalesce(_moved(day, key), F.lit(0)), walk)
+    return (F.when(F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).isNotNull(), _date(value, "MM/dd/yyyy", key))
+             .when(day.isNotNull(), F.date_format(date(last), "dd/MM/yyyy")).otherwise(value))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -159,9 +219,10 @@ def pseudonym(value: Column, key: str) -> Column:
              .when(value.rlike(rf"^(?:{OCTET}\.){{3}}{OCTET}$"), _address(value, key))
              .when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(value, "yyyy-MM-dd", key))
              .when(value.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), _date(value, "dd.MM.yyyy", key))
-             .when(value.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _date(value, "MM/dd/yyyy", key))
+             .when(value.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _slashed_date(value, key))
+             .when(value.rlike("^[A-Z]{2}[0-9]{2}"), _account(value, key))
              .when(value.rlike(f"^{GROUPS}$"), _grouped_cards(value, key)["text"])
-             .when(value.rlike("^[0-9]{13,}$"), _card(value, key))
+             .when(value.rlike("^(?:[0-9]{13,}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})$"), _card(value, key))
              .otherwise(_laid_out(value, permuted_digits(digits, key))))
 
 

@@ -11,7 +11,8 @@ from playmart.llm import pseudonyms as p
 VALUES = ["4111111111111111", "4785380592391139", "5500 0000 0000 0004", "+1 (017) 555-7713",
           "555-123-4567", "123-45-6789", "137.187.58.226", "8.8.8.8", "1984-02-29", "31.12.1999",
           "12/31/1999", "ana.b@mail7.example.com", "24be64439e3e49cf46b2d7c90f3602a3d0b907ff",
-          "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"]
+          "9233A8ECF7C5B09FE5949719B6B82BC439E9329B", "25/12/1985", "3782 822463 10005",
+          "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]
 
 
 def luhn(number):
@@ -40,6 +41,10 @@ def test_values_change_within_their_format(spark):
             assert re.fullmatch("[0-9a-f]{40}", new.lower()) and new.isupper() == value.isupper()
     assert luhn(rows[0].text) and luhn(rows[2].text)
     assert date.fromisoformat(rows[8].text)
+    assert int(rows[14].text[:2]) > 12 and luhn(rows[15].text)
+    for i in (16, 17):
+        account = rows[i].text.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
 def test_equal_values_stay_linked_and_the_key_matters(spark):
@@ -63,12 +68,15 @@ def test_permutations_never_merge_values(spark):
     days = spark.range(3000).select(F.date_format(F.date_add(F.lit("1990-01-01").cast("date"),
                                                              F.col("id").cast("int")), "yyyy-MM-dd").alias("d"))
     assert days.select(p.pseudonym(F.col("d"), "k")).distinct().count() == 3000
+    slashed = days.selectExpr("explode(array(date_format(d, 'dd/MM/yyyy'), date_format(d, 'MM/dd/yyyy'))) d").distinct()
+    assert slashed.select(p.pseudonym(F.col("d"), "k")).distinct().count() == slashed.count()
 
 
 def test_other_text_stays(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "Version 2.0, 1999 to 2004; 3,000,000 rows", "", None,
              "  \n", "a@b", "1.2.3.4.5", "2021-13-45", "word " * 50_000,
-             "9807915762804490", "ISBN 9780306406158", "at 1700000000000 ms", "order 1234 5678 9012 3456"]
+             "9807915762804490", "ISBN 9780306406158", "at 1700000000000 ms", "order 1234 5678 9012 3456",
+             "DE88370400440532013000", "99/99/1985", "1234 567890 12345", "01/02/1700", "2190-01-01"]
     rows = changed(spark, texts)
     for i, text in enumerate(texts):
         assert rows[i].text == text
