@@ -9,8 +9,8 @@ multipliers at once, each step one aggregation over the corpus's (source, size)
 
 Rates then become whole copies. Per source, cells are settled from the longest documents to
 the shortest, each taking over what rounding left of the words so far, so a source misses
-its target by about one short document. A cell keeps a fixed number of cut points of its
-documents' hashes, which tell which of them get the extra copy.
+its target by about one short document. Within a cell, the documents with the lowest hashes get
+the extra copy; the hash that ends them is found by counting ever finer ranges of hashes.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from playmart.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-CUTS = 16
-ALL = (1 << 53) - 1
+HASH_BITS = 53
+RANGE_BITS = 12
+ALL = (1 << HASH_BITS) - 1
 NEWTON_STEPS = 60
 
 
@@ -90,20 +91,56 @@ def _multipliers(cells: DataFrame, targets: DataFrame, limit: float,
 
 
 def _whole_copies(cells: pd.DataFrame, limit: float) -> pd.DataFrame:
-    """Settle one source: how often each cell's documents are taken, and up to which hash
-    they are taken once more."""
+    """Settle one source: how often each cell's documents are taken, and how many of them are
+    taken once more."""
     cells = cells.sort_values("size", ascending=False)
-    owed, base, cut = 0.0, [], []
-    for size, n, rate, points in zip(cells["size"], cells.n, cells.rate, cells.points):
-        counts = np.ceil(np.arange(CUTS + 1) * n / CUTS)
+    owed, base, more = 0.0, [], []
+    for size, n, rate in zip(cells["size"], cells.n, cells.rate):
         owed += n * size * rate
         wanted = min(max(owed / size if size else n, 0.0), n * limit)
         times = min(int(wanted // n), int(limit))
-        extra = int(np.abs(counts - (wanted - times * n)).argmin()) if times < limit else 0
-        owed -= size * (times * n + counts[extra])
+        extra = round(wanted - times * n) if times < limit else 0
+        owed -= size * (times * n + extra)
         base.append(times)
-        cut.append(-1 if extra == 0 else ALL if extra == CUTS else int(points[extra - 1]))
-    return pd.DataFrame({"source": cells.source, "size": cells["size"], "base": base, "cut": cut})
+        more.append(extra)
+    return pd.DataFrame({"source": cells.source, "size": cells["size"], "n": cells.n, "base": base,
+                         "extra": more})
+
+
+def _cuts(places: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``cut`` to ``plan(source, size, n, extra, ...)``: the hash up to which ``places(source,
+    size, _place)`` has ``extra`` rows of the cell.
+
+    Each pass counts the rows of every open cell in ranges of hashes and goes on within the range
+    where the cut lies. Rows with equal hashes stay together.
+    """
+    cell = ["_source", "_size"]
+    waiting = plan.where("extra > 0 and extra < n").select(
+        F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("extra").alias("rank"),
+        F.lit(0).cast("long").alias("range"))
+    found, above = None, HASH_BITS
+    while above and not waiting.isEmpty():
+        shift = max(0, above - RANGE_BITS)
+        inside = (F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
+                  & (F.shiftright("_place", above) == F.col("range")))
+        counted = (places.join(waiting, inside).groupBy(*cell, "rank", F.shiftright("_place", shift).alias("range"))
+                         .agg(F.count("*").alias("here"), F.min("_place").alias("low"),
+                              F.max("_place").alias("high")))
+        upto = F.sum("here").over(Window.partitionBy(*cell).orderBy("range"))
+        hit = stored(counted.withColumn("upto", upto).where("upto >= rank and upto - here < rank"), "mix")
+        nearest = F.when(F.col("upto") - F.col("rank") <= F.col("rank") - F.col("upto") + F.col("here"),
+                         F.col("high")).otherwise(F.col("low") - 1)
+        done = hit.where("upto = rank or low = high").select(*cell, nearest.alias("cut"))
+        found = done if found is None else found.unionByName(done)
+        waiting = hit.where("upto > rank and low < high").select(
+            *cell, (F.col("rank") - F.col("upto") + F.col("here")).alias("rank"), "range")
+        above = shift
+    edge = F.when(F.col("extra") == 0, F.lit(-1)).otherwise(F.lit(ALL)).cast("long")
+    if found is None:
+        return plan.withColumn("cut", edge)
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
+    return (plan.join(found.withColumnRenamed("cut", "_cut"), same, "left")
+                .withColumn("cut", F.coalesce("_cut", edge)).drop(*cell, "_cut"))
 
 
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, limit: int = 2,
@@ -120,9 +157,8 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, limit: int = 2,
     docs = docs.drop("size", "source_size", "target", "copies")
     place = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(ALL))
     sized = docs.withColumn("size", word_count(F.col("text"))).withColumn("_place", place)
-    points = F.percentile_approx("_place", [i / CUTS for i in range(1, CUTS)], 4096)
-    cells = stored(sized.groupBy("source", "size").agg(F.count("*").alias("n"),
-                                                       points.alias("points")), "mix")
+    places = stored(sized.select("source", "size", "_place"), "mix")
+    cells = stored(places.groupBy("source", "size").agg(F.count("*").alias("n")), "mix")
     weights = weights.where("weight > 0").select(F.col("source").alias("_source"), "weight")
     words = F.col("n") * F.col("size")
     totals = (cells.groupBy("source").agg(F.sum(words).alias("source_size"),
@@ -136,9 +172,10 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, limit: int = 2,
              .otherwise(F.exp(F.least(F.col("tilt") * F.col("size") / F.col("scale"),
                                       F.lit(float(np.log(limit)))))))
     rated = (cells.join(tilts, F.col("source").eqNullSafe(F.col("_source")))
-                  .select("source", "size", "n", "points", rate.alias("rate")))
-    plan = rated.groupBy("source").applyInPandas(
-        lambda cells: _whole_copies(cells, limit), "source string, size long, base int, cut long")
+                  .select("source", "size", "n", rate.alias("rate")))
+    plan = stored(rated.groupBy("source").applyInPandas(
+        lambda cells: _whole_copies(cells, limit), "source string, size long, n long, base int, extra long"), "mix")
+    plan = _cuts(places, plan).drop("n", "extra")
     plan = plan.join(targets.select(F.col("source").alias("_source"), "source_size", "target"),
                      F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     plan = stored(plan, "mix").withColumnsRenamed({"source": "_source", "size": "_size"})

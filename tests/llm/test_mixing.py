@@ -52,6 +52,14 @@ def test_words_taken_meet_the_targets(spark):
     assert repeats.count() == sum(r.copies for r in rows)
 
 
+def test_equal_documents_are_cut_exactly(spark):
+    docs = corpus(spark, [("a", 10)] * 1000 + [(None, 7)] * 300)
+    weights = spark.createDataFrame([("a", 215.0 * 10), (None, 30.0 * 7)], "source string, weight double")
+    rows = mixing.mix(docs, weights, share=(2150 + 210) / 12100).collect()
+    assert sum(r.copies for r in rows if r.source == "a") == 215
+    assert sum(r.copies for r in rows if r.source is None) == 30
+
+
 def test_multiplier_solves_the_constraint(spark):
     cells = spark.createDataFrame([("a", s, 3) for s in (1, 5, 20, 100)],
                                   "source string, size long, n long")
