@@ -3,11 +3,13 @@
 Simple counts of a text (words, symbols, repeated lines and phrases) first fail the texts that
 are plainly too short or repetitive. The rest are compared with their peers: per language and
 source, the minimum covariance determinant finds centre and spread of the most concentrated
-three quarters of the documents, and a document whose Mahalanobis distance from them is too
-large is rejected. Junk therefore cannot hide by being common enough to shift the averages.
+half of the distinct texts, and a document whose Mahalanobis distance from them is too large is
+rejected. Copies count once, so junk cannot shift the estimate by being copied often, nor by
+variety as long as it makes up less than half of the distinct texts.
 
 The estimate is found by concentration steps: take the documents closest to the current centre,
-estimate again, repeat; several starts run side by side and the smallest determinant wins. Small
+estimate again, repeat; several starts run side by side and the smallest determinant wins. All
+texts within a usual distance of that core then give the final estimate. Small
 groups borrow strength from their language, and languages from a wide prior, by one weighted
 formula at every size.
 """
@@ -23,7 +25,8 @@ from playmart.session import stored
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-CORE = 0.75
+CORE = 0.51
+USUAL = 0.975
 STEPS = 6
 RIDGE = 0.1
 PRIOR_ROWS = 10.0
@@ -133,30 +136,35 @@ def core_estimates(points: DataFrame) -> DataFrame:
     ranked = (points.join(medians, "scope").withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
                     .select("scope", "start", *[f"x_{i}" for i in p],
                             F.when(F.col("start") == 0, spread).otherwise(F.col("place")).alias("d")))
-    # The covariance of a core is too small by this factor if the points are normal.
-    inner = chi2_quantile(CORE, len(FEATURES))
-    widen = CORE / _chi2_below(inner, len(FEATURES) + 2)
-    for step in range(STEPS):
-        cut = ranked.groupBy("scope", "start").agg(
-            F.percentile_approx("d", CORE, 2000).alias("cut"), F.count("*").alias("n"))
-        sums = (ranked.join(cut, ["scope", "start"]).where("d <= cut").groupBy("scope", "start")
-                      .agg(F.max("n").alias("n"), *[F.avg(f"x_{i}").alias(f"m_{i}") for i in p],
-                           *[F.avg(F.col(f"x_{i}") * F.col(f"x_{j}")).alias(f"s_{i}_{j}")
-                             for i, j in PAIRS]))
+
+    def fit(chosen: DataFrame, share: float) -> DataFrame:
+        """Estimates from the ``share`` of points closest to the centre. Their covariance is too
+        small by a known factor if the points are normal."""
+        widen = share / _chi2_below(chi2_quantile(share, len(FEATURES)), len(FEATURES) + 2)
+        sums = chosen.groupBy("scope", "start").agg(
+            F.max("n").alias("n"), *[F.avg(f"x_{i}").alias(f"m_{i}") for i in p],
+            *[F.avg(F.col(f"x_{i}") * F.col(f"x_{j}")).alias(f"s_{i}_{j}") for i, j in PAIRS])
         weight = F.col("n") / (F.col("n") + PRIOR_ROWS)
         covariances = [
             (weight * widen * (F.col(f"s_{i}_{j}") - F.col(f"m_{i}") * F.col(f"m_{j}"))
              + ((1 - weight) + RIDGE ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, j in PAIRS]
-        fitted = stored(_whitened(sums.select("scope", "start", "n", *[f"m_{i}" for i in p],
-                                              *covariances)), "outliers")
+        return stored(_whitened(sums.select("scope", "start", "n", *[f"m_{i}" for i in p],
+                                            *covariances)), "outliers")
+
+    for step in range(STEPS):
+        cut = ranked.groupBy("scope", "start").agg(
+            F.percentile_approx("d", CORE, 2000).alias("cut"), F.count("*").alias("n"))
+        fitted = fit(ranked.join(cut, ["scope", "start"]).where("d <= cut"), CORE)
         if step < STEPS - 1:
             known = fitted.drop("n", "log_det", *[f"c_{i}_{j}" for i, j in PAIRS])
             ranked = ranked.drop("d").join(known, ["scope", "start"]).select(
                 "scope", "start", *[f"x_{i}" for i in p], _distance().alias("d"))
             ranked = stored(ranked, "outliers")
-    best = F.min_by(F.struct("n", *[f"m_{i}" for i in p], *[f"c_{i}_{j}" for i, j in PAIRS]),
-                    F.struct("log_det", "start"))
-    return fitted.groupBy("scope").agg(best.alias("best")).select("scope", "best.*")
+    best = fitted.groupBy("scope").agg(F.min_by("start", F.struct("log_det", "start")).alias("start"))
+    known = fitted.join(best, ["scope", "start"]).drop("log_det", *[f"c_{i}_{j}" for i, j in PAIRS])
+    usual = (ranked.drop("d").join(known, ["scope", "start"])
+                   .where(_distance() <= chi2_quantile(USUAL, len(FEATURES))))
+    return fit(usual, USUAL).drop("start", "log_det", *[f"w_{i}_{j}" for i, j in PAIRS])
 
 
 def judge(docs: DataFrame, cutoff: float = 0.99999) -> DataFrame:
@@ -177,11 +185,13 @@ def judge(docs: DataFrame, cutoff: float = 0.99999) -> DataFrame:
                .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                        "n_repeat_words", "base_failed", scope["own"].alias("own"),
                        scope["wide"].alias("wide"),
+                       F.xxhash64("text").alias("text_key"),
                        *[x.alias(f"x_{i}") for i, x in enumerate(_features())]), "outliers")
     p = range(len(FEATURES))
-    place = (F.pmod(F.xxhash64("doc_id", *[f"x_{i}" for i in p]), F.lit(1 << 20)) / (1 << 20))
-    points = measured.where("not base_failed").select(
-        F.explode(F.array("own", "wide")).alias("scope"), place.alias("place"), *[f"x_{i}" for i in p])
+    place = F.pmod("text_key", F.lit(1 << 20)) / (1 << 20)
+    texts = measured.where("not base_failed").select("own", "wide", "text_key", *[f"x_{i}" for i in p]).distinct()
+    points = (texts.select(F.explode(F.array("own", "wide")).alias("scope"), "text_key", *[f"x_{i}" for i in p])
+                   .distinct().select("scope", place.alias("place"), *[f"x_{i}" for i in p]))
     fitted = core_estimates(points)
     wide = fitted.select(F.col("scope").alias("wide"),
                          *[F.col(c).alias(f"_{c}") for c in fitted.columns if c != "scope"])

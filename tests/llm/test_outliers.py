@@ -61,6 +61,18 @@ def test_core_ignores_a_fifth_of_outliers(spark):
     assert all(0.6 < row[f"c_{i}_{i}"] < 1.5 for i in range(6))
 
 
+def test_junk_copied_into_a_third_of_a_source_is_rejected(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(words, k=rng.randint(55, 400))), "en", "a") for i in range(400)]
+    junk = " ".join(w + "$$$" for w in rng.sample(words, 90))  # made up for the test
+    rows += [(i, junk, "en", "a") for i in range(400, 600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = outliers.judge(df.repartition(4)).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if r.kept} == set(range(400))
+
+
 def test_whitening_inverts_the_covariance(spark):
     base = np.random.default_rng(5).normal(size=(6, 6))
     c = base @ base.T + np.eye(6)
