@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import (bpe, chat, convnet, mixing, outliers, passages, pseudonyms, simhash,
-                          suffixes, topk)
+from playmart.llm import (bpe, chat, convnet, merkle, middles, mixing, outliers, passages, pseudonyms,
+                          simhash, suffixes, tokenfiles, topk)
+from playmart.session import fresh_dir
 
 PSEUDONYM_KEY = "spark.playmart.pseudonymKey"
 ACCEPTED = 0.3
@@ -102,3 +103,42 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
 def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with each other, edits included."""
     return passages.shared_passages(table(spark, source_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's proof in the corpus manifest, and whether its present content still passes.
+
+    As a drill, one in seven documents is checked with a character count that is off by one.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, source_dir, "documents").select(*columns)
+    off = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 0
+    found = docs.withColumn("leaf", merkle.row_digest(columns)).withColumn(
+        "n_chars", F.when(off, F.col("n_chars") + 1).otherwise(F.col("n_chars")))
+    manifest = merkle.build(found.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"),
+                                         F.col("leaf").alias("digest"), merkle.row_digest(columns).alias("found")))
+    # The root is one row.
+    proven = manifest.proofs().join(F.broadcast(manifest.root()))
+    return proven.select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.folded(F.col("found"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every document's token ids, each with an end id, to compact files, and report from these
+    where each document starts, how long it is and a checksum of its ids."""
+    path = fresh_dir(spark, "token-files")
+    tokenfiles.write(table(spark, source_dir, "documents"), path, tokenizer_file(), end_id=1)
+    return tokenfiles.read(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens",
+                                               F.crc32("ids").alias("ids_crc32"))
+
+
+def fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the new text
+    and of the original rebuilt from it."""
+    made = middles.fill_in_middle(table(spark, source_dir, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(middles.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
