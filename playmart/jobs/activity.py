@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity
+from playmart.plans import activity, day_sets, outages
+from playmart.session import fresh_dir
 from playmart.sources.tables import read_source
 
 
@@ -68,3 +69,28 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def simultaneous_streams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts that play in several sessions at once, as shared subscriptions do."""
     return activity.simultaneous_streams(_log(spark, source_dir))
+
+
+def upgrade_adverts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The advert that each upgrade is credited to."""
+    return activity.upgrade_adverts(_log(spark, source_dir))
+
+
+def plays_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.plays_rollup(_log(spark, source_dir))
+
+
+def plays_during_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listeners whose music was playing while the servers failed."""
+    return outages.plays_during_outages(read_source(spark, source_dir, "server_requests"), _log(spark, source_dir))
+
+
+def active_users_by_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different users in every range of days, from stored sets of each day's users."""
+    path = fresh_dir(spark, "daily-users")
+    day_sets.add(path, _log(spark, source_dir))
+    return day_sets.users_by_range(day_sets.read(spark, path))
+
+
+def frustrated_exits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.frustrated_exits(_log(spark, source_dir))

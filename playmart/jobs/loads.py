@@ -298,3 +298,27 @@ def refresh_play_days(spark: SparkSession, source_dir: str) -> DataFrame:
     path = fresh_dir(spark, "songplays-by-date")
     pipeline.export_by_date(songplay_rows(log.join(done, "source_file", "left_semi"), catalog), path)
     return pipeline.refresh_play_days(wh, path, log, catalog)
+
+
+ERASE_LISTENER_SQL = FACT_SQL + """
+, starts AS (SELECT start_time, bool_and(user_id IS NOT DISTINCT FROM 100) AS own FROM fact GROUP BY start_time)
+SELECT 'staging_events' AS table_name, count(*) AS n_before, count(*) FILTER (user_id = 100) AS n_erased
+FROM listen_log
+UNION ALL SELECT 'songplays', count(*), count(*) FILTER (user_id = 100) FROM fact
+UNION ALL SELECT 'users', count(*), count(*) FILTER (user_id = 100) FROM users
+UNION ALL SELECT 'time', count(*), count(*) FILTER (own) FROM starts
+UNION ALL SELECT 'staging_songs', count(*), 0 FROM song_records
+UNION ALL SELECT 'songs', count(*), 0 FROM songs
+UNION ALL SELECT 'artists', count(*), 0 FROM artists
+"""
+
+
+def erase_listener(spark: SparkSession, source_dir: str, user_id: int = 100) -> DataFrame:
+    """Load the warehouse and erase one listener, by default the shared account; rows that each table loses."""
+    wh = Warehouse.fresh(spark)
+    pipeline.run(wh, *_sources(spark, source_dir))
+    before = stored(wh.count_rows(schemas.LOAD_ORDER), "row-counts")
+    erased = pipeline.erase_listener(wh, user_id)
+    gone = spark.createDataFrame(list(erased.items()), "table_name string, n long")
+    return before.join(gone, "table_name", "left").select(
+        "table_name", F.col("row_count").alias("n_before"), F.coalesce("n", F.lit(0)).alias("n_erased"))

@@ -115,3 +115,26 @@ def running_total(df: DataFrame, group: Sequence[str], at: str, value: str, buck
     upto = Window.partitionBy(*keys).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
     return (d.withColumn(total, F.sum(value).over(upto)).join(carried, keys)
              .withColumn(total, F.col(total) + F.col("_rt_carry")).drop("_rt_b", "_rt_carry"))
+
+
+def last_before(rows: DataFrame, earlier: DataFrame, group: Sequence[str], at: str, found: str,
+                bucket: Column) -> DataFrame:
+    """Add to ``rows`` the latest value of ``at`` in ``earlier`` that is strictly before their own.
+
+    ``found`` is NULL where the group has none. Both tables are merged by time inside each bucket; what
+    earlier buckets of the group hold comes from one row per bucket, however far back it lies. Rows
+    of ``earlier`` with a NULL in ``group`` or ``at`` are never found.
+    """
+    keys = [*group, "_lb_b"]
+    both = rows.withColumn("_lb_seen", F.lit(None).cast(earlier.schema[at].dataType)).unionByName(
+        earlier.select(*group, at, F.col(at).alias("_lb_seen")).where(F.col(at).isNotNull()),
+        allowMissingColumns=True).withColumn("_lb_b", bucket)
+    before = Window.partitionBy(*keys).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy(*group).orderBy("_lb_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.where("_lb_seen is not null").groupBy(*keys).agg(F.max("_lb_seen").alias("_lb_max"))
+                   .unionByName(rows.select(*group, bucket.alias("_lb_b")).distinct(), allowMissingColumns=True)
+                   .groupBy(*keys).agg(F.max("_lb_max").alias("_lb_max"))
+                   .select(*keys, F.max("_lb_max").over(buckets).alias("_lb_carry")))
+    return (both.withColumn("_lb_in", F.max("_lb_seen").over(before)).where("_lb_seen is null")
+                .join(carried, keys, "left").withColumn(found, F.coalesce("_lb_in", "_lb_carry"))
+                .select(*rows.columns, found))

@@ -272,3 +272,19 @@ def staging_as_log(staged: DataFrame) -> DataFrame:
         "gender", "location", "registration", "user_agent", "method", "status",
         "source_file")
 
+
+def erase_listener(wh: Warehouse, user_id: int) -> dict[str, int]:
+    """Erase one listener from the warehouse; returns the rows deleted from each table.
+
+    Their events, plays and user rows go, and then the calendar rows of start times at which nobody
+    else played. Songs, artists and rows without a user stay, as do all ids. An unknown listener
+    or a second call changes nothing.
+    """
+    def own(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("user_id") == user_id)
+
+    def unplayed(rows: DataFrame) -> DataFrame:
+        return rows.join(wh.table("songplays").select("start_time").distinct(), "start_time", "left_anti")
+
+    picks = {"staging_events": own, "songplays": own, "users": own, "time": unplayed}
+    return {name: wh.delete_rows(name, pick) for name, pick in picks.items()}

@@ -8,12 +8,12 @@ event, inactivity sessions, level periods) use the bucketed operators of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions import from_epoch_millis, is_play, platform, week_monday
-from playmart.operators.sequences import (HOUR_MS, gap_sessions, next_in_group, previous_in_group,
-                                         running_total, time_bucket)
+from playmart.functions import from_epoch_millis, is_play, platform, state_code, week_monday
+from playmart.operators.sequences import (HOUR_MS, gap_sessions, last_before, next_in_group,
+                                         previous_in_group, running_total, time_bucket)
 
 # ------------------------------------------------------------------ DuckDB statements
 
@@ -439,3 +439,104 @@ def simultaneous_streams(listen_log: DataFrame) -> DataFrame:
                    .where("peak.sessions >= 2")
                    .select("user_id", F.col("peak.sessions").alias("peak_sessions"),
                            from_epoch_millis((-F.col("peak.before")).cast("bigint")).alias("peak_start")))
+
+
+UPGRADE_ADVERTS_SQL = """
+WITH u AS (SELECT DISTINCT user_id, ts FROM listen_log WHERE page = 'Submit Upgrade' AND user_id IS NOT NULL),
+a AS (SELECT user_id, ts FROM listen_log WHERE page = 'Roll Advert')
+SELECT u.user_id, make_timestamp(u.ts * 1000) AS upgraded_at, make_timestamp(max(a.ts) * 1000) AS advert_at,
+       u.ts - max(a.ts) AS wait_ms
+FROM u LEFT JOIN a ON a.user_id = u.user_id AND a.ts < u.ts GROUP BY u.user_id, u.ts
+"""
+
+
+def upgrade_adverts(listen_log: DataFrame) -> DataFrame:
+    """Each upgrade with the last advert that its user heard before it, in whatever session.
+
+    An advert at the very moment of the upgrade does not count. Upgrades without one have NULLs.
+    """
+    upgrades = signed_in(listen_log).where("page = 'Submit Upgrade'").select("user_id", "ts").distinct()
+    adverts = signed_in(listen_log).where("page = 'Roll Advert'").select("user_id", "ts")
+    credited = last_before(upgrades, adverts, ["user_id"], "ts", "heard", time_bucket("ts"))
+    return credited.select("user_id", from_epoch_millis("ts").alias("upgraded_at"),
+                           from_epoch_millis("heard").alias("advert_at"), (F.col("ts") - F.col("heard")).alias("wait_ms"))
+
+
+PLAYS_ROLLUP_SQL = f"""
+WITH p AS (
+  SELECT CAST(date_trunc('month', {TS}) AS DATE) AS month, level, user_id,
+         CASE WHEN strpos(location, ', ') > 0
+                AND regexp_full_match(substr(location, strpos(location, ', ') + 2, 2), '[A-Z]{{2}}')
+              THEN substr(location, strpos(location, ', ') + 2, 2) END AS state
+  FROM listen_log WHERE page LIKE '%NextSong%'
+)
+SELECT CAST(3 - CASE grouping(month, level, state) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER)
+         AS depth, month, level, state, count(*) AS n_plays, count(DISTINCT user_id) AS n_listeners
+FROM p GROUP BY ROLLUP (month, level, state) HAVING count(*) > 0
+"""
+
+
+def plays_rollup(listen_log: DataFrame) -> DataFrame:
+    """Plays and listeners by month, level and state, with subtotals and a grand total.
+
+    ``depth`` is the number of columns that a row is told apart by, so a NULL state at depth 3 stands
+    for plays without a state and at a lower depth for all states. Plays are first counted per
+    listener, and only these counts are repeated for the subtotals.
+    """
+    counts = (listen_log.where(is_play("page"))
+              .groupBy(F.trunc(F.to_date(from_epoch_millis("ts")), "month").alias("month"), "level",
+                       state_code("location").alias("state"), "user_id").agg(F.count("*").alias("n")))
+    depth = 3 - F.bit_count(F.grouping_id())
+    return (counts.rollup("month", "level", "state")
+                  .agg(depth.cast("int").alias("depth"), F.sum("n").alias("n_plays"),
+                       F.count_distinct("user_id").alias("n_listeners"))
+                  .select("depth", "month", "level", "state", "n_plays", "n_listeners"))
+
+
+FRUSTRATED_EXITS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log),
+e AS (
+  SELECT session_id, ts, item_in_session, page, page IN ('Logout', 'Cancellation Confirmation') AS leaves,
+         CASE WHEN page LIKE '%NextSong%' THEN 0 WHEN page IN ('Thumbs Down', 'Roll Advert') THEN 1 END AS annoyed
+  FROM d
+),
+s AS (
+  SELECT *, sum(annoyed) OVER w AS n, last_value(annoyed IGNORE NULLS) OVER w AS latest FROM e
+  WINDOW w AS (PARTITION BY session_id ORDER BY ts, item_in_session, page
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT session_id, make_timestamp(min(ts) * 1000) AS left_at,
+       CAST(arg_min(n, (ts, item_in_session, page)) AS BIGINT) AS n_annoyances
+FROM s WHERE leaves AND n >= 2 AND latest = 1 GROUP BY session_id
+"""
+
+
+def frustrated_exits(listen_log: DataFrame) -> DataFrame:
+    """Sessions left right after an annoyance that was not the first, with the first such exit.
+
+    Annoyances are a thumbs down and an advert; a play in between means that the listener got over
+    the last one. What an exit must know of the session before it, the number of annoyances and
+    whether one or a play came last, adds up over the session's hours, so each hour is read by itself.
+    """
+    leaves = F.col("page").isin("Logout", "Cancellation Confirmation")
+    annoyed = F.when(is_play("page"), 0).when(F.col("page").isin("Thumbs Down", "Roll Advert"), 1)
+    order, keys = ["ts", "item_in_session", "page"], ["session_id", "hour"]
+    steps = (distinct_rows_on(listen_log.where(leaves | annoyed.isNotNull()), ["session_id", *order])
+             .select("session_id", *order, time_bucket("ts").alias("hour"), leaves.alias("leaves"),
+                     annoyed.alias("annoyed")))
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy("session_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (steps.where("annoyed is not null").groupBy(*keys)
+             .agg(F.sum("annoyed").alias("n"), F.max_by("annoyed", F.struct(*order)).alias("latest"))
+             .unionByName(steps.where("leaves").select(*keys).distinct(), allowMissingColumns=True)
+             .groupBy(*keys).agg(F.sum("n").alias("n"), F.max("latest").alias("latest"))
+             .select(*keys, F.sum("n").over(across).alias("n_before"),
+                     F.last("latest", ignorenulls=True).over(across).alias("latest_before")))
+    exits = (steps.withColumn("n", F.sum("annoyed").over(within))
+                  .withColumn("latest", F.last("annoyed", ignorenulls=True).over(within))
+                  .where("leaves").join(hours, keys))
+    n = F.coalesce("n", F.lit(0)) + F.coalesce("n_before", F.lit(0))
+    return (exits.withColumn("n", n).where((F.col("n") >= 2) & (F.coalesce("latest", "latest_before") == 1))
+                 .groupBy("session_id").agg(F.min(F.struct(*order, "n")).alias("first"))
+                 .select("session_id", from_epoch_millis("first.ts").alias("left_at"),
+                         F.col("first.n").alias("n_annoyances")))

@@ -79,3 +79,39 @@ def sample_users_by_level(events: DataFrame, fraction: float = 0.1) -> DataFrame
     strata = (play_events(events).where(F.col("user_id").isNotNull())
               .select("user_id", "level").distinct())
     return stratified_sample(strata, fraction)
+
+
+# 2^13 hashes: the overlap of two sets is off by about 0.6% of all their members, one standard error.
+OVERLAP_BITS = 13
+
+RETURNING_LISTENERS_SQL = """
+WITH old AS (SELECT DISTINCT artist_id, user_id FROM past_plays JOIN song_records USING (song_id)),
+new AS (
+  SELECT DISTINCT s.artist_id, p.user_id FROM listen_log p
+  JOIN song_records s ON s.artist_name = p.artist AND s.title = p.song
+  WHERE p.page LIKE '%NextSong%' AND p.user_id IS NOT NULL
+)
+SELECT artist_id, count(*) FILTER (old.user_id IS NOT NULL AND new.user_id IS NOT NULL) AS n_returning,
+       count(*) AS n_listeners
+FROM old FULL JOIN new USING (artist_id, user_id) GROUP BY artist_id
+"""
+
+
+def listener_sketches(plays: DataFrame, artists: DataFrame, song: list[str]) -> DataFrame:
+    """One sketch of the distinct listeners of each artist (artist_id, listeners).
+
+    ``song`` names the columns that ``plays`` and ``artists`` share. Listeners are first sketched per song,
+    so only sketches meet the artists and a hit song is one row by then.
+    """
+    songs = (plays.where(F.col("user_id").isNotNull()).groupBy(*song)
+                  .agg(F.theta_sketch_agg("user_id", OVERLAP_BITS).alias("listeners")))
+    return (songs.join(artists.select(*song, "artist_id").distinct(), song).groupBy("artist_id")
+                 .agg(F.theta_union_agg("listeners", OVERLAP_BITS).alias("listeners")))
+
+
+def returning(last_season: DataFrame, this_season: DataFrame) -> DataFrame:
+    """Estimated listeners that an artist had in both seasons, from the seasons' stored sketches."""
+    both = last_season.join(this_season.withColumnRenamed("listeners", "now"), "artist_id", "full")
+    shared = F.theta_sketch_estimate(F.theta_intersection("listeners", "now")).cast("double")
+    return both.select("artist_id", F.when(F.col("listeners").isNotNull() & F.col("now").isNotNull(), shared)
+                       .otherwise(F.lit(0.0)).alias("est_returning"))

@@ -67,6 +67,13 @@ PRIOR_USERS = struct(("user_id", L), ("first_name", S), ("last_name", S), ("gend
 
 LOAD_LEDGER = struct(("source_file", S), ("loaded_at", T.TimestampType()), ("status", S))
 
+PAST_PLAYS = struct(("play_id", L), ("user_id", L), ("song_id", S), ("ts", L), ("seconds", D))
+
+SERVER_REQUESTS = struct(("request_id", L), ("received_at", L), ("sent_at", L), ("user_id", L),
+                         ("page", S), ("status", I))
+
+SONG_SEARCHES = struct(("search_id", L), ("ts", L), ("user_id", L), ("artist", S), ("title", S))
+
 SOURCES = {
     "listen_log": LISTEN_LOG,
     "log_lines": LOG_LINES,
@@ -74,6 +81,9 @@ SOURCES = {
     "song_files": SONG_FILES,
     "prior_users": PRIOR_USERS,
     "load_ledger": LOAD_LEDGER,
+    "past_plays": PAST_PLAYS,
+    "server_requests": SERVER_REQUESTS,
+    "song_searches": SONG_SEARCHES,
 }
 
 # ------------------------------------------------------------- staging tables

@@ -4,13 +4,16 @@ Tables are Parquet with explicit locations, so a new session can reopen them. Ea
 append is one Spark write job; a required column holding NULL raises inside the write,
 the job aborts and nothing is committed, leaving the table as it was. One writer per
 table at a time is assumed. ``replace`` writes a new folder and then points the table at
-it, which is the atomic swap Parquet tables allow.
+it, which is the atomic swap Parquet tables allow. ``delete_rows`` writes only the files that
+hold a deleted row again, each of which takes its old file's place at once.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.schemas import TableSpec
-from playmart.session import fresh_dir, fresh_name
+from playmart.session import fresh_dir, fresh_name, stored
 
 NOT_NULL_MARKER = "NOT NULL violated"
 
@@ -235,6 +238,52 @@ class Warehouse:
         self._record(name, target)
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def delete_rows(self, name: str, pick: Callable[[DataFrame], DataFrame]) -> int:
+        """Delete the rows of a table that ``pick`` selects from it; returns their number.
+
+        Files without such a row are neither written nor read again. In the others the remaining
+        rows keep their values and their order, and no copy of a deleted row stays behind. A file
+        that loses all rows becomes an empty one. Each file changes at once; after a stop between
+        two files, the same call deletes what is left.
+        """
+        place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+        gone = stored(pick(self.table(name).select("*", *place)).select("_file", "_row"), "deleted-rows")
+        files = [r[0] for r in gone.select("_file").distinct().collect()]
+        if not files:
+            return 0
+        schema = self.spec(name).schema
+        numbers = self.spark.createDataFrame(list(enumerate(files)), "_number int, _file string")
+        held = self.spark.read.schema(schema).parquet(*map(unquote, files)).select("*", *place)
+        folder = f"{self.root}/_rewritten/{uuid.uuid4().hex}"
+        (held.join(gone, ["_file", "_row"], "left_anti").join(numbers, "_file")
+             .repartition("_number").sortWithinPartitions("_number", "_row")
+             .select("_number", *schema.names).write.partitionBy("_number").parquet(f"{folder}/kept"))
+        self.spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{folder}/empty")
+        written = {int(re.search(r"/_number=(\d+)/", f)[1]): f for f in self._files(f"{folder}/kept")}
+        empty, = self._files(f"{folder}/empty")
+        self._take_places([(written.get(i), file) for i, file in enumerate(files)], empty)
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return gone.count()
+
+    def _files(self, folder: str) -> list[str]:
+        return self.spark.read.schema("_none int").parquet(folder).inputFiles()
+
+    def _take_places(self, moves: list[tuple[str | None, str]], empty: str) -> None:
+        """Move each new file over its old one; a copy of ``empty`` stands in for a missing one."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        replacing = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replacing[0] = hadoop.Options.Rename.OVERWRITE
+        for new, old in moves:
+            old = hadoop.Path(unquote(old))
+            context = hadoop.FileContext.getFileContext(old.toUri(), conf)
+            if new is None:
+                copy = hadoop.Path(f"{unquote(empty)}-{uuid.uuid4().hex}")
+                context.util().copy(hadoop.Path(unquote(empty)), copy)
+                context.rename(copy, old, replacing)
+            else:
+                context.rename(hadoop.Path(unquote(new)), old, replacing)
+
     def count_rows(self, names: Sequence[str]) -> DataFrame:
         from playmart.plans.audits import table_counts
 

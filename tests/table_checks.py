@@ -8,7 +8,7 @@ import math
 from pathlib import Path
 
 RAW_TABLES = ("listen_log", "log_lines", "song_records", "song_files", "prior_users",
-              "load_ledger")
+              "load_ledger", "past_plays", "server_requests", "song_searches")
 
 
 def duck(source_dir: str):
