@@ -8,7 +8,7 @@ Each shard of the vectors becomes one M-tree: nodes are pages of entries around
 vector, and every entry stores its distance to that vector and, for inner entries, the radius
 that covers all below it. A search opens nodes by their least possible distance, stops when no
 node can still matter, and by the triangle inequality leaves out entries without computing their
-distance. Trees and blocks of queries have a bounded size and meet in one task each; equal
+distance. Queries search in blocks, so each page is one matrix product. Trees and blocks have a bounded size and meet in one task each; equal
 vectors are stored once with only the ids that can appear in a result.
 """
 
@@ -27,10 +27,11 @@ from playmart.session import stored
 
 SHARD = 8192
 QUERIES = 1024
-PAGE = 256
-FANOUT = 24
+PAGE = 512
+FANOUT = 16
 #: Slack for rounding in distances; scores themselves are exact.
 SLACK = 1e-6
+NOTHING = np.iinfo(np.int64).min // 2
 
 
 class MTree:
@@ -38,7 +39,8 @@ class MTree:
 
     def __init__(self, points: np.ndarray, first_id: np.ndarray):
         self.points = points.astype(np.float64)
-        self.first_id = first_id
+        self.by_rank = np.argsort(first_id, kind="stable")
+        self.rank = np.argsort(self.by_rank)
         norms = (self.points ** 2).sum(axis=1)
         self.square = float(norms.max())
         self.lift = np.sqrt(self.square - norms)
@@ -79,39 +81,45 @@ class MTree:
         self.pages.append((inner, self._apart(router, inner), radius, below))
         return len(self.pages) - 1
 
-    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best points by (inner product, smaller id) and their products."""
-        size = float(query @ query) + self.square
-
-        def distance(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            product = self.points[members] @ query
-            return np.sqrt(np.maximum(size - 2 * product, 0)), product
-
-        best, scores, worst = np.zeros(0, np.int64), np.zeros(0), np.inf
-        _, product = distance(np.array([self.top]))
-        queue = [(0.0, self.root, float(np.sqrt(max(size - 2 * product[0], 0))))]
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best points of each query (rows) by (inner product, smaller id), best first, and
+        their products. Places for which there are no points hold -1.
+
+        Queries walk the tree together. A page is opened in the order of its least distance to any of
+        them, and read only for those that it can still matter to.
+        """
+        n, size = len(self.points), (queries ** 2).sum(axis=1) + self.square
+        # Products and ranks in one number: the larger, the better.
+        best = np.full((len(queries), k), NOTHING)
+        worst = np.full(len(queries), np.inf)
+        to_top = np.sqrt(np.maximum(size - 2 * (queries @ self.points[self.top]), 0))
+        queue, pushed = [(0.0, 0, self.root, np.arange(len(queries)), np.zeros(len(queries)), to_top)], 0
         while queue:
-            bound, page, to_router = heapq.heappop(queue)
-            if bound > worst:
-                break
+            _, _, page, asking, bound, to_router = heapq.heappop(queue)
+            keep = bound <= worst[asking]
+            asking, bound, to_router = asking[keep], bound[keep], to_router[keep]
             members, to_parent, radius, below = self.pages[page]
-            least = np.abs(to_router - to_parent) - (0 if radius is None else radius)
-            open_ = np.flatnonzero(least <= worst)
-            apart, product = distance(members[open_])
+            least = np.abs(to_router[:, None] - to_parent) - (0 if radius is None else radius)
+            open_ = np.flatnonzero((least <= worst[asking, None]).any(axis=0))
+            if not len(open_):
+                continue
+            product = queries[asking] @ self.points[members[open_]].T
             if below is not None:
-                for least, node, d in zip((apart - radius[open_]).tolist(), below[open_].tolist(),
-                                          apart.tolist()):
-                    if least <= worst:
-                        heapq.heappush(queue, (max(least, bound), node, d))
+                apart = np.sqrt(np.maximum(size[asking, None] - 2 * product, 0))
+                bounds = np.maximum(apart - radius[open_], bound[:, None])
+                for i, node in enumerate(below[open_].tolist()):
+                    pushed += 1
+                    heapq.heappush(queue, (float(bounds[:, i].min()), pushed, node, asking, bounds[:, i], apart[:, i]))
                 continue
-            best = np.concatenate([best, members[open_]])
-            scores = np.concatenate([scores, product])
-            if len(best) > k:
-                order = np.lexsort((self.first_id[best], -scores))[:k]
-                best, scores = best[order], scores[order]
-            if len(best) == k:
-                worst = np.sqrt(max(size - 2 * scores.min(), 0)) + SLACK * np.sqrt(size) + SLACK
-        return best, scores
+            found = product.astype(np.int64) * n + (n - 1 - self.rank[members[open_]])
+            found = np.concatenate([best[asking], found], axis=1)
+            best[asking] = found = np.partition(found, found.shape[1] - k, axis=1)[:, -k:]
+            last = found[:, 0]
+            limit = np.sqrt(np.maximum(size[asking] - 2.0 * (last // n), 0)) + SLACK * np.sqrt(size[asking]) + SLACK
+            worst[asking] = np.where(last == NOTHING, np.inf, limit)
+        best = -np.sort(-best[:, ::-1], axis=1)
+        points = np.where(best == NOTHING, -1, self.by_rank[n - 1 - best % n])
+        return points, best // n
 
 
 def whole_vectors(vectors: DataFrame, scale: int = 64, id_col: str = "vec_id",
@@ -162,11 +170,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, shard: int = SH
         for batch in batches:
             for packed, block in zip(batch.tree, batch.queries):
                 tree, ids = pickle.loads(packed)
-                found = []
-                for query in block:
-                    best, scores = tree.search(np.asarray(query["vector"], np.float64), k + 1)
-                    found += [(query["id"], i, int(score)) for point, score in zip(best, scores)
-                              for i in ids[point] if i != query["id"]]
+                best, scores = tree.search(np.array([q["vector"] for q in block], np.float64), k + 1)
+                found = [(query["id"], i, score) for query, points, own in zip(block, best.tolist(), scores.tolist())
+                         for point, score in zip(points, own) if point >= 0 for i in ids[point] if i != query["id"]]
                 yield pd.DataFrame(found, columns=["query_id", "id", "score"])
 
     pairs = (asked.join(trees, ["length", "part"]).select("tree", "queries")

@@ -44,11 +44,14 @@ def test_tree_skips_pages_and_stays_exact(monkeypatch):
     points = np.unique(rng.integers(-60, 60, (40, 1, 6)) + rng.integers(-3, 4, (40, 30, 6)), axis=0)
     points = np.unique(points.reshape(-1, 6), axis=0)
     tree = topk.MTree(points, np.arange(len(points)))
-    for query in rng.integers(-60, 60, (50, 6)):
-        best, scores = tree.search(query.astype(float), 5)
+    queries = rng.integers(-60, 60, (50, 6))
+    for query, best, scores in zip(queries, *tree.search(queries.astype(float), 5)):
         products = points @ query
         order = np.lexsort((np.arange(len(points)), -products))[:5]
-        assert sorted(best) == sorted(order) and sorted(scores) == sorted(products[order])
+        assert best.tolist() == order.tolist() and scores.tolist() == products[order].tolist()
+    few = topk.MTree(points[:3], np.array([9, 2, 5]))
+    best, scores = few.search(np.zeros((1, 6)), 5)
+    assert best.tolist() == [[1, 2, 0, -1, -1]]
 
 
 def test_empty_tables(spark):
