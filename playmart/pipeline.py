@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart import schemas, session
-from playmart.operators.keys import anti_join_rows, assign_ids, next_id
+from playmart.operators.keys import anti_join_rows, assign_ids, next_id, not_in
 from playmart.plans.activity import latest_user_rows, user_level_history
 from playmart.plans.star import (FACT_COLUMNS, new_artist_rows, new_song_rows, new_user_rows,
-                                 songplay_rows, time_rows)
+                                 artist_rows, song_rows, songplay_rows, time_rows, user_rows)
 from playmart.warehouse import NotNullViolation, Warehouse
 
 # Columns of the fact as files per play date.
@@ -27,6 +27,10 @@ FACT_BY_DATE = T.StructType([f for f in schemas.SONGPLAYS.schema.fields if f.nam
                             + [T.StructField("play_date", T.DateType())])
 
 
+# The fact is divided by these, so that even a moment with very many plays fills several tasks.
+FACT_RANGE = FACT_COLUMNS[:4]
+
+
 @dataclass
 class LoadReport:
     """Which tables a run wrote, and the write that stopped it, if any."""
@@ -64,7 +68,7 @@ def append_songplays(wh: Warehouse, events: DataFrame, catalog: DataFrame,
             scope = stored.where(F.col("start_time").isNull() | in_range)
         rows = anti_join_rows(rows, scope, FACT_COLUMNS)
     start = next_id(stored, "songplay_id")
-    wh.append("songplays", assign_ids(rows, "songplay_id", start, order_by=FACT_COLUMNS),
+    wh.append("songplays", assign_ids(rows, "songplay_id", start, order_by=FACT_COLUMNS, range_by=FACT_RANGE),
               presorted=True)
 
 
@@ -218,13 +222,13 @@ def add_new_rows(wh: Warehouse) -> None:
     plays = complete_rows(wh, "songplays",
                           anti_join_rows(songplay_rows(events, catalog), fact, FACT_COLUMNS))
     wh.append("songplays", assign_ids(plays, "songplay_id", next_id(fact, "songplay_id"),
-                                      order_by=FACT_COLUMNS), presorted=True)
-    for name, rows in (("users", new_user_rows(events, wh.table("users"))),
-                       ("songs", new_song_rows(catalog, wh.table("songs"))),
-                       ("artists", new_artist_rows(catalog, wh.table("artists"))),
-                       ("time", anti_join_rows(time_rows(wh.table("songplays")), wh.table("time"),
-                                               ["start_time"]))):
-        wh.append(name, complete_rows(wh, name, rows))
+                                      order_by=FACT_COLUMNS, range_by=FACT_RANGE), presorted=True)
+    for name, rows in (("users", user_rows(events)), ("songs", song_rows(catalog)), ("artists", artist_rows(catalog))):
+        key, = wh.spec(name).key
+        keyed = not_in(rows.where(F.col(key).isNotNull()), key, wh.table(name))
+        wh.append(name, complete_rows(wh, name, keyed.unionByName(rows.where(F.col(key).isNull()))))
+    wh.append("time", complete_rows(wh, "time", anti_join_rows(
+        time_rows(wh.table("songplays")), wh.table("time"), ["start_time"])))
 
 
 def refresh_play_days(wh: Warehouse, path: str, log: DataFrame, catalog: DataFrame) -> DataFrame:

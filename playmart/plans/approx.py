@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import from_epoch_millis
-from playmart.session import stored
 
 # 2^12 registers: exact for small sets, a standard error of 1.6% beyond.
 SKETCH_BITS = 12
 QUANTILE_ACCURACY = 10_000
+# Songs that a summary of frequent ones keeps counters for.
+TRACKED = 8192
 
 
 def approx_daily_active_users(listen_log: DataFrame) -> DataFrame:
@@ -47,17 +48,16 @@ def approx_session_length_quantiles(listen_log: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_songs(songplays: DataFrame, share: float = 0.01) -> DataFrame:
-    """Songs holding at least ``share`` of all fact rows, with their play counts.
+    """Songs holding at least ``share`` of all fact rows, with their estimated play counts.
 
-    One pass over the fact: per-song counts are combined inside each task before the
-    shuffle, so a hit song costs one counter per task. The counts (one row per song,
-    not per play) are stored and the total is summed from them, so the fact is
-    read once.
+    One pass over the fact keeps a summary of frequent songs of fixed size in each task, however many
+    songs there are. Counts are never too low and by less than 3.5 in ``TRACKED`` of all rows too high, so no
+    song is missed and none returned that is further below ``share``.
     """
-    counts = stored(songplays.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")), "song-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return (counts.where(F.col("n") >= F.lit(share * total))
-                  .select("song_id", F.col("n").cast("double").alias("est_plays")))
+    top = songplays.agg(F.count("*").alias("n"), F.expr(
+        f"approx_top_k(song_id, {min(TRACKED, int(2 / share))}, {TRACKED})").alias("songs"))
+    return (top.select("n", F.inline("songs")).where((F.col("count") >= share * F.col("n")) & F.col("item").isNotNull())
+               .select(F.col("item").alias("song_id"), F.col("count").cast("double").alias("est_plays")))
 
 
 def stratified_sample(pairs: DataFrame, fraction: float, seed: int = 17) -> DataFrame:

@@ -104,6 +104,23 @@ def test_second_delivery_adds_nothing_and_incomplete_rows_are_noted(spark, sf_od
     assert seen[0]["set_aside"] > 0 and seen[0]["songs"] > 0
 
 
+def test_rows_without_a_key_are_set_aside_for_each_table(spark, sf_small):
+    wh = Warehouse.fresh(spark)
+    pipeline.load_staging(wh, staged_events(spark, sf_small), staged_songs(spark, sf_small))
+    pipeline.add_new_rows(wh)
+    # A made-up song file without an artist id, delivered twice on top of a loaded warehouse.
+    files = spark.createDataFrame([("a.json", '{"song_id": "S1", "title": "t", "artist_name": "n"}')],
+                                  "file string, body string")
+    lines = spark.createDataFrame([], "file string, line_no long, line string")
+    before = {t: wh.table(t).count() for t in schemas.LOAD_ORDER}
+    for _ in range(2):
+        raw_loads.load_delivery(wh, lines, files)
+        aside = [(r.table_name, r.column_name) for r in wh.table("set_aside").collect() if '"t"' in r.row or '"n"' in r.row]
+        assert sorted(aside) == [("artists", "artist_id"), ("songs", "artist_id")]
+    assert {t: wh.table(t).count() - n for t, n in before.items() if t != "staging_songs"} == {
+        t: 0 for t in before if t != "staging_songs"}
+
+
 def test_song_files_count_under_one_prefix(spark):
     # Made-up song files at several depths, two of them not readable.
     song = '{"song_id": "S%d", "title": "a"}'
