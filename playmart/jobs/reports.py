@@ -83,3 +83,7 @@ def dashboard_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def wide_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
     """The star schema as one flat table for analysts, one row per song play."""
     return star_plans.wide_songplays(star_from_sources(spark, source_dir))
+
+
+def artist_payout_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.artist_payout_shares(star_from_sources(spark, source_dir).songplays)

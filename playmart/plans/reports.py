@@ -253,3 +253,26 @@ def dashboard_summary(songplays: DataFrame, users: DataFrame, songs: DataFrame,
     pick = [F.max(F.when(F.col("metric") == m, F.col("n"))).cast("bigint").alias(m)
             for m in ("n_plays", "n_users", "n_songs", "n_artists")]
     return rows.agg(*pick, F.min("t0").alias("first_play"), F.max("t1").alias("last_play"))
+
+
+ARTIST_PAYOUT_SHARES_SQL = FACT_SQL + """
+, paid AS (
+  SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, user_id, artist_id, count(*) AS n
+  FROM fact WHERE level = 'paid' AND user_id IS NOT NULL GROUP BY 1, 2, 3
+),
+parts AS (SELECT month, artist_id, n / sum(n) OVER (PARTITION BY month, user_id) AS part FROM paid)
+SELECT month, artist_id, count(*) AS n_listeners, sum(part) AS payout FROM parts GROUP BY month, artist_id
+"""
+
+
+def artist_payout_shares(songplays: DataFrame) -> DataFrame:
+    """What artists are due of each month's fees, when every paying listener's fee of 1 is split by plays.
+
+    Plays are counted per listener and artist first, so a listener's total adds up one row per artist.
+    """
+    paid = songplays.where("level = 'paid' and user_id is not null and artist_id is not null")
+    month = F.to_date(F.date_trunc("month", "start_time")).alias("month")
+    plays = paid.groupBy(month, "user_id", "artist_id").agg(F.count("*").alias("n"))
+    totals = plays.groupBy("month", "user_id").agg(F.sum("n").alias("total"))
+    return (plays.join(totals, ["month", "user_id"]).groupBy("month", "artist_id")
+                 .agg(F.count("*").alias("n_listeners"), F.sum(F.col("n") / F.col("total")).alias("payout")))

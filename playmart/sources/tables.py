@@ -46,11 +46,3 @@ def staged_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staged_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     return song_records_as_staging(read_source(spark, source_dir, "song_records"))
-
-
-def listen_log_with_timestamps(listen_log: DataFrame) -> DataFrame:
-    """All listen_log columns in their order, with ``ts`` as a zone-free timestamp."""
-    return listen_log.select(*[
-        from_epoch_millis("ts").alias("ts") if c == "ts" else F.col(c)
-        for c in schemas.LISTEN_LOG.fieldNames()
-    ])

@@ -118,10 +118,14 @@ class Warehouse:
         else:
             self._moved[table] = place
 
-    def _record(self, table: str, place: str) -> None:
-        """Note a move under the root, so that a new session opens the current rows."""
-        self._apply(table, place)
-        (self.spark.createDataFrame([(self._moves, table, place)], MOVES).coalesce(1)
+    def _record(self, places: dict[str, str]) -> None:
+        """Note where tables move under the root, all in one file, so that a new session opens the
+        current rows of each."""
+        moves = []
+        for table, place in places.items():
+            self._apply(table, place)
+            moves.append((self._moves, table, place))
+        (self.spark.createDataFrame(moves, MOVES).coalesce(1)
              .write.mode("append").parquet(f"{self.root}/_locations"))
 
     @classmethod
@@ -166,7 +170,7 @@ class Warehouse:
         """
         for spec in list(reversed(schemas.ALL_TABLES)) + list(EXTRA_TABLES.values()):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
-        self._record("*", f"g{uuid.uuid4().hex[:12]}")
+        self._record({"*": f"g{uuid.uuid4().hex[:12]}"})
 
     def reset(self) -> None:
         """Leave empty tables: drop them and recreate them in new folders."""
@@ -222,8 +226,17 @@ class Warehouse:
         Readers see either the old rows or the new ones, never a mix. The old folder is
         left in place for readers that still hold it.
         """
+        self.publish({name: self.write_apart(name, df)})
+
+    def write_apart(self, name: str, df: DataFrame, complete: bool = True) -> str:
+        """Write rows for a table to a new folder that ``publish`` can make the table's own.
+
+        Unless ``complete``, rows that lack a required value are written as well.
+        """
         spec = self.spec(name)
-        out = self._layout(spec, self._conform(spec, df), presorted=False)
+        rows = self._conform(spec, df) if complete else df.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        out = self._layout(spec, rows, presorted=False)
         target = f"{self.root}/{self._generation}/{name}-{uuid.uuid4().hex[:12]}"
         writer = out.write.mode("errorifexists").format("parquet")
         if spec.bucket_by:
@@ -234,9 +247,15 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{staging}`")
         else:
             writer.save(target)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{target}'")
-        self._record(name, target)
-        self.spark.catalog.refreshTable(self.qualified(name))
+        return target
+
+    def publish(self, folders: dict[str, str]) -> None:
+        """Make each table's rows those in its new folder. One committed file says so for all of them,
+        so a session that opens the warehouse finds all new or none; old folders stay readable."""
+        self._record(folders)
+        for name, folder in folders.items():
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
 
     def delete_rows(self, name: str, pick: Callable[[DataFrame], DataFrame]) -> int:
         """Delete the rows of a table that ``pick`` selects from it; returns their number.

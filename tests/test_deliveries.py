@@ -11,7 +11,7 @@ from playmart.jobs import activity, audits, loads, raw, reports
 from playmart.operators.keys import row_differences
 from playmart.plans.activity import SIMULTANEOUS_STREAMS_SQL
 from playmart.plans.activity import simultaneous_streams as streams_of
-from playmart.plans.reports import FACT_SQL
+from playmart.plans.reports import ARTIST_PAYOUT_SHARES_SQL, FACT_SQL
 from playmart.session import fresh_dir
 from playmart.sources.tables import read_source, staged_events, staged_songs
 from playmart.warehouse import Warehouse
@@ -139,3 +139,46 @@ def test_row_differences_treat_null_as_equal(spark):
     right = spark.createDataFrame([(1, None), (2, "A"), (3, "b")], "k int, v string")
     got = {tuple(r) for r in row_differences(left, right, ("new", "stored")).collect()}
     assert got == {("new", 2, "a"), ("stored", 2, "A")}
+
+
+def test_payouts_match_sql_and_add_up(spark, source_dir):
+    got = reports.artist_payout_shares(spark, source_dir)
+    assert_same_rows(got, ARTIST_PAYOUT_SHARES_SQL, source_dir)
+
+
+def test_unsound_trial_leaves_the_served_tables(spark, sf_small):
+    wh = Warehouse.fresh(spark)
+    pipeline.run(wh, staged_events(spark, sf_small), staged_songs(spark, sf_small))
+    served = {r.table_name: r.row_count for r in wh.count_rows(schemas.LOAD_ORDER).collect()}
+    # A made-up song file without an artist id.
+    files = spark.createDataFrame([("a.json", '{"song_id": "S1", "title": "t", "artist_name": "n"}')],
+                                  "file string, body string")
+    rows = {r.table_name: r for r in raw_loads.publish_checked_load(wh, raw._lines(spark, sf_small), files).collect()}
+    assert {t: r.n_served for t, r in rows.items()} == served
+    assert {t: r.n_bad for t, r in rows.items() if r.n_bad} == {"songs": 1, "artists": 1}
+    accepted = raw.stage_log_lines(spark, sf_small).count()
+    assert rows["staging_events"].n_trial == served["staging_events"] + accepted
+    assert {r.file for r in wh.table("load_errors").where("source = 'trial'").collect()} == {"songs", "artists"}
+
+
+def test_sound_trial_replaces_all_tables_together(spark):
+    # Made-up songs and plays: one of each is served, another one is delivered.
+    wh = Warehouse.fresh(spark)
+    songs = spark.createDataFrame([(1, "A1", None, None, "x", "n", "S1", "t", 1.0, 0)], schemas.STAGING_SONGS.schema)
+    play = '{"artist": "n", "song": "%s", "level": "free", "page": "NextSong", "sessionId": 1, "userId": "7", ' \
+           '"userAgent": "ua", "ts": 1541289600123}'
+    lines = [spark.createDataFrame([("f", 1, play % t), ("f", 2, "{")], "file string, line_no long, line string")
+             for t in "tu"]
+    wh.append("staging_songs", songs)
+    raw_loads.stage_log_lines(wh, lines[0], None)
+    pipeline.load_star(wh)
+    old = wh.table("songs")
+    files = spark.createDataFrame([("b.json", '{"song_id": "S2", "title": "u", "artist_name": "n", "artist_id": "A1"}')],
+                                  "file string, body string")
+    rows = {r.table_name: tuple(r)[1:] for r in raw_loads.publish_checked_load(wh, lines[1], files).collect()}
+    assert rows == {"staging_events": (2, 0, 2), "staging_songs": (2, 0, 2), "songplays": (2, 0, 2), "users": (1, 0, 1),
+                    "songs": (2, 0, 2), "artists": (2, 0, 2), "time": (1, 0, 1)}
+    assert old.count() in (1, 2) and wh.table("load_errors").where("source = 'log'").count() == 2
+    again = Warehouse(spark, wh.root)
+    again.create_tables()
+    assert {r.song_id for r in again.table("songs").collect()} == {"S1", "S2"}
