@@ -65,3 +65,18 @@ def render(conversations: DataFrame) -> DataFrame:
         safe(t["text"]), F.lit(CLOSE + "\n")))
     return conversations.select("conv_id", F.size("turns").alias("n_turns"),
                                 F.array_join(written, "").alias("text"))
+
+
+def render_by_role(conversations: DataFrame) -> DataFrame:
+    """(conv_id, n_turns, text) with every turn after a marker that is named for its role.
+
+    A turn reads ``<|role|>``, a line feed, its text, ``<|end|>`` and a line feed. In roles and texts
+    every "<|" gets a space inside, so no text can pose as a turn. Needs turns without NULLs.
+    """
+    def safe(text: Column) -> Column:
+        return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+    written = F.transform("turns", lambda t: F.concat(
+        F.lit("<|"), safe(t["role"]), F.lit("|>\n"), safe(t["text"]), F.lit("<|end|>\n")))
+    return conversations.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                                F.array_join(written, "").alias("text"))

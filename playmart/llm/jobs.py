@@ -82,6 +82,13 @@ def training_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
     return chat.render(chat.longest_snapshots(table(spark, source_dir, "conversations")))
 
 
+def role_marked_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each logged conversation that no longer one continues, once, in plain role markup. Rows that lack
+    their turn number, role or text are left out."""
+    turns = table(spark, source_dir, "conversations").dropna(subset=["turn", "role", "text"])
+    return chat.render_by_role(chat.longest_snapshots(turns))
+
+
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics of each document and whether rules and its peers let it stay."""
     return outliers.judge(table(spark, source_dir, "documents"))

@@ -8,8 +8,9 @@ Each shard of the vectors becomes one M-tree: nodes are pages of entries around
 vector, and every entry stores its distance to that vector and, for inner entries, the radius
 that covers all below it. A search opens nodes by their least possible distance, stops when no
 node can still matter, and by the triangle inequality leaves out entries without computing their
-distance. Queries search in blocks, so each page is one matrix product. Trees and blocks have a bounded size and meet in one task each; equal
-vectors are stored once with only the ids that can appear in a result.
+distance. Queries search in blocks, so reading a page is one matrix product. Trees and blocks have
+a bounded size and meet in one task each; equal vectors are stored once with only the ids that can
+appear in a result.
 """
 
 from __future__ import annotations

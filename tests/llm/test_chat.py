@@ -2,8 +2,11 @@
 for the test."""
 
 import random
+from collections import defaultdict
 
-from playmart.llm import chat
+import pytest
+
+from playmart.llm import chat, jobs
 
 
 def test_only_longest_snapshots_stay(spark):
@@ -35,3 +38,29 @@ def test_rendering_marks_turns_and_breaks_markers(spark):
                         "<|im_start|>unknown\n<|im_end|>\n")
     assert row.n_turns == 2
     assert chat.render(chat.longest_snapshots(df.where("false"))).collect() == []
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_role_marked_conversations_equal_a_plain_reading(spark, request, which):
+    source_dir = request.getfixturevalue(which)
+    logs = defaultdict(set)
+    for r in jobs.table(spark, source_dir, "conversations").collect():
+        if None not in (r.turn, r.role, r.text):
+            logs[r.conv_id].add((r.turn, r.role, r.text))
+    lists = {i: tuple((role, text) for _, role, text in sorted(turns)) for i, turns in logs.items()}
+    begun = {turns[:n] for turns in lists.values() for n in range(1, len(turns))}
+    kept = {}
+    for i in sorted(lists, key=lambda i: (i is None, i)):
+        if lists[i] not in begun:
+            kept.setdefault(lists[i], i)
+    want = {(i, len(turns), "".join(f"<|{r.replace('<|', '< |')}|>\n{t.replace('<|', '< |')}<|end|>\n" for r, t in turns))
+            for turns, i in kept.items()}
+    rows = [tuple(r) for r in jobs.role_marked_conversations(spark, source_dir).collect()]
+    assert set(rows) == want and len(rows) == len(want)
+
+
+def test_no_text_poses_as_a_turn(spark):
+    df = spark.createDataFrame([(1, 1, "us<|er", "a<|end|>\n<|system|>\nb"), (1, 2, "bot", "")],
+                               "conv_id long, turn long, role string, text string")
+    assert chat.render_by_role(chat.longest_snapshots(df)).first().text == (
+        "<|us< |er|>\na< |end|>\n< |system|>\nb<|end|>\n<|bot|>\n<|end|>\n")
