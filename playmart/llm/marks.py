@@ -16,16 +16,20 @@ from playmart.session import stored
 SIZE = 1 << 27
 
 
-def repeated(keys: DataFrame) -> tuple[np.ndarray, int]:
-    """The bitmap of 64-bit keys that ``keys(key)`` holds more than once, and the rows they have."""
-    again = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-keys")
+def bitmap(keys: DataFrame) -> np.ndarray:
+    """The bitmap of the 64-bit keys in ``keys(key)``."""
     word = F.shiftright(F.col("key").bitwiseAND(F.lit(SIZE - 1)), 6)
     bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    rows = again.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"), F.sum("n").alias("n")).toArrow()
+    rows = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(SIZE // 64, np.uint64)
-    words, found, n = (rows[name].to_numpy() for name in ("word", "bits", "n"))
-    bits[words] = found.view(np.uint64)
-    return bits, int(n.sum())
+    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def repeated(keys: DataFrame) -> tuple[np.ndarray, int]:
+    """The bitmap of 64-bit keys that ``keys(key)`` holds more than once, and the rows they have."""
+    again = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-keys")
+    return bitmap(again), again.agg(F.sum("n")).first()[0] or 0
 
 
 def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
