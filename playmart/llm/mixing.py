@@ -178,10 +178,11 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, limit: int = 2,
     plan = _cuts(places, plan).drop("n", "extra")
     plan = plan.join(targets.select(F.col("source").alias("_source"), "source_size", "target"),
                      F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    plan = stored(plan, "mix").withColumnsRenamed({"source": "_source", "size": "_size"})
+    plan = stored(plan, "mix").withColumnsRenamed(
+        {"source": "_source", "size": "_size", "base": "_base", "cut": "_cut"})
     chosen = sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))
                         & (F.col("size") == F.col("_size")))
-    copies = F.col("base") + (F.col("_place") <= F.col("cut")).cast("int")
+    copies = F.col("_base") + (F.col("_place") <= F.col("_cut")).cast("int")
     return chosen.select(*docs.columns, "size", "source_size", "target", copies.alias("copies"))
 
 

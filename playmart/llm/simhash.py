@@ -216,6 +216,6 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Da
                         F.col("component_key").alias("_key")).distinct()
     key = F.xxhash64(docs["text"])
     kept = docs.withColumn("_text_key", key).join(
-        heads, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")),
+        heads, F.col("doc_id").eqNullSafe(heads["_id"]) & (F.col("_text_key") == heads["_key"]),
         "left_semi")
     return kept.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
