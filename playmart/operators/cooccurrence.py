@@ -1,87 +1,58 @@
-"""Exact co-occurrence counts as a blocked matrix product.
+"""Exact co-occurrence counts of items.
 
-For a 0/1 matrix A of entities (rows) by items (columns), the number of entities that
-hold both items i and j is (AᵀA)[i, j]. Entities are hashed into blocks and items are
-cut into index ranges; each (entity block, item block) cell becomes one row holding its
-entries. Cells of the same entity block are joined pairwise by item block (a join of
-blocks, whose count depends on the block sizes, never of rows), each pair of cells is
-multiplied as small dense matrices inside a task with numpy, and Spark sums the partial
-products per item pair across entity blocks. A heavy entity only makes its cells
-denser; no list of all pairs of one entity is ever built.
+Items are numbered by how many entities hold them. Each entity hands every item of its own, with
+the more frequent ones that it also holds, to the task that counts the pairs of that item. Frequent
+items thus have short lists, and no pair is shuffled as a row of its own.
+
+The few entities with the most items would have most of the pairs: one that holds everything has
+them all. Their pairs are never built. There are fewer of them than ``min_count``, so that every
+wanted pair is also held by another entity, and two items only need to say which of them hold both.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.keys import assign_ids
 from playmart.session import stored
 
-PRODUCT_SCHEMA = "i long, j long, n long"
-
-
-def _cell_products(item_block: int):
-    def multiply(batches):
-        for pdf in batches:
-            parts = []
-            for row in pdf.itertuples(index=False):
-                ents = np.concatenate([row.ents_l, row.ents_r])
-                uniq, inverse = np.unique(ents, return_inverse=True)
-                n_left = len(row.ents_l)
-                left = np.zeros((len(uniq), item_block), dtype=np.float32)
-                right = np.zeros((len(uniq), item_block), dtype=np.float32)
-                left[inverse[:n_left], np.asarray(row.idx_l) - row.ib_l * item_block] = 1.0
-                right[inverse[n_left:], np.asarray(row.idx_r) - row.ib_r * item_block] = 1.0
-                counts = left.T @ right
-                if row.ib_l == row.ib_r:
-                    counts = np.triu(counts, k=1)
-                ii, jj = np.nonzero(counts)
-                if len(ii):
-                    parts.append(pd.DataFrame({
-                        "i": ii.astype(np.int64) + row.ib_l * item_block,
-                        "j": jj.astype(np.int64) + row.ib_r * item_block,
-                        "n": np.rint(counts[ii, jj]).astype(np.int64)}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-    return multiply
+# At most so many entities are set apart, one bit for each.
+APART_BITS = 8
 
 
 def co_occurrence(pairs: DataFrame, entity: str, item: str, min_count: int = 1,
                   item_block: int = 512, entity_block: int = 2048) -> DataFrame:
     """Item pairs (item_a < item_b) held together by at least ``min_count`` entities.
 
-    ``pairs`` has an ``entity`` (integral) and an ``item`` column; repeats are ignored.
+    ``pairs`` has an ``entity`` and an ``item`` column; repeats are ignored.
     Returns (item_a, item_b, n) with n the number of distinct entities holding both.
+    A list handed over has at most ``item_block`` items, and a task counts about as many pairs as
+    ``entity_block`` entities have.
     """
-    links = pairs.select(F.col(entity).alias("e"), F.col(item).alias("item")).where(
-        F.col("e").isNotNull() & F.col("item").isNotNull()).distinct()
-    held = links.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
-    links = stored(links.join(held.select("item"), "item").select("e", "item"), "links")
-    items = assign_ids(links.select("item").distinct(), "idx", order_by=["item"])
-    n_entities = links.select("e").distinct().count()
-    entity_blocks = max(1, math.ceil(n_entities / entity_block))
-    cells = (links.join(items, "item")
-                  .select("e", "idx",
-                          F.pmod(F.xxhash64("e"), F.lit(entity_blocks)).alias("eb"),
-                          F.floor(F.col("idx") / item_block).alias("ib"))
-                  .groupBy("eb", "ib")
-                  .agg(F.collect_list(F.struct("e", "idx")).alias("cells"))
-                  .select("eb", "ib", F.col("cells.e").alias("ents"),
-                          F.col("cells.idx").alias("idx")))
-    left = cells.select("eb", F.col("ib").alias("ib_l"), F.col("ents").alias("ents_l"),
-                        F.col("idx").alias("idx_l"))
-    right = cells.select("eb", F.col("ib").alias("ib_r"), F.col("ents").alias("ents_r"),
-                         F.col("idx").alias("idx_r"))
-    block_pairs = left.join(right, "eb").where(F.col("ib_l") <= F.col("ib_r"))
-    partial = block_pairs.mapInPandas(_cell_products(item_block), PRODUCT_SCHEMA)
-    totals = partial.groupBy("i", "j").agg(F.sum("n").alias("n")).where(
+    links = stored(pairs.select(F.col(entity).alias("e"), F.col(item).alias("item")).where(
+        F.col("e").isNotNull() & F.col("item").isNotNull()).distinct(), "links")
+    most = links.groupBy("e").count().orderBy(F.desc("count"), "e").limit(min(min_count - 1, APART_BITS))
+    apart = [row.e for row in most.collect()]
+    bit = F.coalesce(*[F.when(F.col("e") == e, 1 << i) for i, e in enumerate(apart)], F.lit(0))
+    held = links.groupBy("item").agg(F.count("*").alias("n"), F.sum(bit).alias("apart")).where(
         F.col("n") >= min_count)
-    first = items.select(F.col("idx").alias("i"), F.col("item").alias("item_a"))
-    second = items.select(F.col("idx").alias("j"), F.col("item").alias("item_b"))
-    return (totals.join(first, "i").join(second, "j")
-                  .select("item_a", "item_b", F.col("n").cast("bigint").alias("n")))
+    items = stored(assign_ids(held, "number", order_by=["n", "item"], range_by=["n", "item"]).select(
+        "item", (F.col("number") * (1 << APART_BITS) + F.col("apart")).alias("code")), "items")
+    own = (links.where(~F.col("e").isin(apart)).join(items, "item")
+                .groupBy("e").agg(F.sort_array(F.collect_list("code")).alias("codes")))
+    lists = (own.select("codes", F.posexplode("codes").alias("at", "a"))
+                .where(F.col("at") + 2 <= F.size("codes"))
+                .withColumn("start", F.explode(F.sequence(F.col("at") + 2, F.size("codes"), F.lit(item_block))))
+                .select("a", F.slice("codes", F.col("start"), item_block).alias("others")))
+    tasks = math.ceil(links.agg(F.approx_count_distinct("e")).first()[0] / entity_block) or 1
+    both_apart = F.bit_count(F.col("a").bitwiseAND(F.col("b")).bitwiseAND(F.lit((1 << APART_BITS) - 1)))
+    totals = (lists.repartition(tasks, "a").select("a", F.explode("others").alias("b"))
+                   .groupBy("a", "b").agg(F.count("*").alias("n"))
+                   .select("a", "b", (F.col("n") + both_apart).alias("n")).where(F.col("n") >= min_count))
+    first = items.select(F.col("code").alias("a"), F.col("item").alias("_a"))
+    second = items.select(F.col("code").alias("b"), F.col("item").alias("_b"))
+    return totals.join(first, "a").join(second, "b").select(
+        F.least("_a", "_b").alias("item_a"), F.greatest("_a", "_b").alias("item_b"), "n")
