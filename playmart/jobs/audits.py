@@ -9,7 +9,8 @@ from playmart import schemas
 from playmart.jobs.reports import star_from_sources
 from playmart.operators.keys import row_differences
 from playmart.plans import audits
-from playmart.plans.star import user_rows
+from playmart.plans.star import time_rows, user_rows
+from playmart.session import stored
 from playmart.sources.tables import read_source, staged_events, staged_songs
 
 
@@ -63,13 +64,14 @@ def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact foreign keys missing from their dimension, with an earlier load's users."""
     star = star_from_sources(spark, source_dir)
-    fact = star.songplays
+    # Stored once: each audit would otherwise build the fact anew.
+    fact = stored(star.songplays.select("start_time", "user_id", "song_id", "artist_id"), "fact-keys")
     prior = read_source(spark, source_dir, "prior_users")
     parts = [
         audits.orphan_keys(fact, "user_id", prior),
         audits.orphan_keys(fact, "song_id", star.songs),
         audits.orphan_keys(fact, "artist_id", star.artists),
-        audits.orphan_keys(fact, "start_time", star.time),
+        audits.orphan_keys(fact, "start_time", time_rows(fact)),
     ]
     out = parts[0]
     for p in parts[1:]:

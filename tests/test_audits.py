@@ -37,3 +37,20 @@ def test_not_null_violations_found_on_odd_rows(spark, sf_odd):
             for r in jobs.not_null_violations(spark, sf_odd).collect()}
     assert rows.get(("songplays", "user_agent"), 0) > 0
     assert rows.get(("users", "user_id"), 0) > 0
+
+
+def test_the_orphan_audit_builds_the_fact_once(spark, sf_small):
+    from playmart.jobs import audits
+
+    files = audits.orphan_key_audit(spark, sf_small).inputFiles()
+    assert files and not any("listen_log" in file for file in files)
+
+
+def test_rows_are_compared_with_repeated_ones_without_an_aggregation(spark, capsys):
+    from playmart.operators.keys import anti_join_rows
+
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "b"), (2, None)], "a int, b string")
+    left = anti_join_rows(rows, rows.where("a = 1"), ["a", "b"])
+    assert sorted(map(str, left.collect())) == ["Row(a=2, b='b')", "Row(a=2, b=None)"]
+    left.explain()
+    assert "Aggregate" not in capsys.readouterr().out
