@@ -175,3 +175,14 @@ def test_scoped_idempotent_append_matches_the_full_check(spark, sf_small):
 def test_list_tables_names_the_seven_tables(spark, sf_small):
     assert {r.tablename for r in jobs.list_tables(spark, sf_small).collect()} == {
         "staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"}
+
+
+def test_new_fact_rows_are_found_and_ordered_in_one_shuffle(spark):
+    from playmart.operators.keys import new_rows
+
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b"), (None, None)], "k int, v string")
+    held = spark.createDataFrame([("b", 3), (None, None)], "v string, k int")
+    found = new_rows(rows, ["k"], held)
+    assert sorted(found.collect()) == [(1, None), (2, "a")]
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") >= 1 and "hashpartitioning" not in plan
