@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -73,6 +74,18 @@ def test_wide_rows_are_the_fact_with_matching_attributes(spark, source_dir):
     assert all(r.hour == r.start_time.hour and r.weekday == r.start_time.isoweekday() % 7 for r in rows)
 
 
+def test_wide_rows_move_plays_only_to_their_songs_and_listeners(spark, sf_small, capsys):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        reports.wide_songplays(spark, sf_small).explain("formatted")
+    finally:
+        spark.conf.set(limit, usual)
+    moved = re.findall(r"\) Exchange\nInput[^\n]*user_agent", capsys.readouterr().out)
+    assert len(moved) == 2
+
+
 def test_second_refresh_rewrites_no_day(spark, sf_small):
     wh = Warehouse.fresh(spark)
     log, catalog = staged_events(spark, sf_small), staged_songs(spark, sf_small)
