@@ -82,3 +82,23 @@ def test_a_file_that_loses_all_rows_stays_readable(spark):
     assert [tuple(r) for r in wh.table("users").collect()] == [(2, "c", "d", "F", "paid")]
     wh.append("users", rows.where("user_id = 1"))
     assert wh.table("users").count() == 2
+
+
+def test_rows_picked_by_a_condition_leave_files_whole_and_in_order(spark):
+    wh = Warehouse.fresh(spark)
+    rows = spark.range(3000).select((F.col("id") % 7).alias("user_id"), F.col("id").cast("string").alias("first_name"),
+                                    F.lit("x").alias("last_name"), F.lit(None).cast("string").alias("gender"),
+                                    F.lit("free").alias("level"))
+    wh.append("users", rows.coalesce(1))
+    held = [r.first_name for r in wh.table("users").coalesce(1).collect() if r.user_id != 3]
+    before = {f for f in files(wh) if "users" in f}
+    split = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(split)
+    spark.conf.set(split, "2000")
+    try:
+        assert wh.delete_rows("users", F.col("user_id") == 3) == 3000 - len(held)
+        assert spark.conf.get(split) == "2000"
+    finally:
+        spark.conf.set(split, usual)
+    assert {f for f in files(wh) if "users" in f} == before
+    assert [r.first_name for r in wh.table("users").coalesce(1).collect()] == held
