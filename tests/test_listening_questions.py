@@ -170,6 +170,14 @@ def test_misspelt_searches_equal_a_comparison_of_all_pairs(spark, request, which
     assert set(got) == want and (which == "sf_odd" or len(got) == len(want))
 
 
+def test_search_pieces_are_short_keys_that_a_misspelt_name_shares(spark):
+    # Made-up names; the second has three mistakes.
+    names = spark.createDataFrame([("the quiet river\nold stone",), ("teh quiet rivr\nold stone",)], "text string")
+    songs, typed = searches._song_pieces(names.limit(1)), searches._search_pieces(names)
+    assert songs.schema["piece"].dataType.typeName() == typed.schema["piece"].dataType.typeName() == "long"
+    assert songs.join(typed, "piece").count() >= 2
+
+
 def test_misspelt_short_and_repeated_names(spark):
     songs = [("1", "A", "b"), ("2", "", ""), ("3", "Ab", "Cd"), ("3", "Ab", "Cd"), ("4", "  aB ", "cD"),
              ("5", "the same long artist", "one"), ("6", "the same long artist", "two"), ("7", "é", "e"), ("8", None, "x")]
