@@ -66,3 +66,11 @@ def test_without_two_classes_the_share_is_the_score(spark):
         network = convnet.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
         assert np.allclose([r.score for r in convnet.score(docs, network).collect()], want)
     assert convnet.score(docs.limit(0), network).collect() == []
+
+
+def test_a_product_has_the_same_rows_in_every_batch():
+    rng = np.random.default_rng(6)
+    rows, weights = rng.normal(size=(500, 24)), rng.normal(size=(24, 16))
+    whole = convnet.product(rows, weights)
+    assert np.allclose(whole, rows @ weights)
+    assert all(np.array_equal(convnet.product(rows[:n], weights), whole[:n]) for n in (1, 2, 3, 7, 64, 499))
