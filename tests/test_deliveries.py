@@ -6,10 +6,11 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart import pipeline, raw_loads, schemas
 from playmart.jobs import activity, audits, loads, raw, reports
-from playmart.operators.keys import row_differences
+from playmart.operators.keys import assign_ids, row_differences
 from playmart.plans.activity import SIMULTANEOUS_STREAMS_SQL
 from playmart.plans.activity import simultaneous_streams as streams_of
 from playmart.plans.reports import ARTIST_PAYOUT_SHARES_SQL, FACT_SQL
@@ -134,6 +135,16 @@ def test_rows_without_a_key_are_set_aside_for_each_table(spark, sf_small):
         t: 0 for t in before if t != "staging_songs"}
 
 
+def test_rows_left_out_of_numbering_leave_no_gap(spark):
+    # Made-up rows in three ranges, the last of which has no complete row.
+    rows = spark.createDataFrame([(i, None if i % 3 == 1 or i > 60 else "x") for i in range(90)], "n int, v string")
+    got = assign_ids(rows.repartitionByRange(3, "n"), "id", start=5, order_by=["n"], ranged=True,
+                     only=F.col("v").isNotNull()).collect()
+    whole = sorted((r.n, r.id) for r in got if r.v)
+    assert len(got) == 90 and all((r.id is None) == (r.v is None) for r in got)
+    assert [i for _, i in whole] == list(range(5, 5 + len(whole)))
+
+
 def test_song_files_count_under_one_prefix(spark):
     # Made-up song files at several depths, two of them not readable.
     song = '{"song_id": "S%d", "title": "a"}'
