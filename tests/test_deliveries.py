@@ -145,6 +145,14 @@ def test_rows_left_out_of_numbering_leave_no_gap(spark):
     assert [i for _, i in whole] == list(range(5, 5 + len(whole)))
 
 
+def test_presorted_rows_are_written_apart_as_they_lie(spark, sf_small):
+    wh = Warehouse.fresh(spark)
+    plays = loads.build_songplays(spark, sf_small).orderBy(F.desc("songplay_id")).coalesce(1)
+    written = spark.read.parquet(wh.write_apart("songplays", plays, presorted=True))
+    ids = [r.songplay_id for r in written.collect()]
+    assert len(written.inputFiles()) == 1 and len(ids) > 1 and ids == sorted(ids, reverse=True)
+
+
 def test_song_files_count_under_one_prefix(spark):
     # Made-up song files at several depths, two of them not readable.
     song = '{"song_id": "S%d", "title": "a"}'
