@@ -152,6 +152,19 @@ def test_words_of_many_pieces_equal_the_library():
         assert ids.tolist() == own.library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_only_characters_that_python_may_not_know_are_composed_twice():
+    from test_bpe import FILE
+
+    own = tokenfiles.WordTokenizer(tokenfiles.bpe._read(FILE))
+    # Made-up words: capitals, accents of their own, a joiner, a private and an unassigned character.
+    for text in ("ÉTÉ e\u0301te\u0301 İx naïve's 12,5", "a\u200db \ue000X \U0001fbfaÄ", "\U00010d50\U00010d51 Ab"):
+        expected = own.library.encode(text, add_special_tokens=False).ids
+        assert own.encode([text])[0].tolist() == expected
+    own.known.clear()
+    own.library = None
+    assert len(own.encode(["Printable words, ÉTÉ"])[0])
+
+
 def test_no_documents_give_no_tokens(spark):
     path = fresh_dir(spark, "no-tokens")
     tokenfiles.write(spark.createDataFrame([], "doc_id long, text string"), path, jobs.tokenizer_file(), 1)
